@@ -129,9 +129,3 @@ def lap_features(clean: DataFrame, threshold: float = 2.0) -> DataFrame:
     laps = lag_features(laps)
     laps = recent_pace(laps)
     return laps.select(*CLEAN_COLUMNS, *FEATURE_COLUMNS)
-
-
-def write_lap_features(features: DataFrame, path: str) -> None:
-    """Persist the feature table partitioned by Season (a season rewrite replaces it)."""
-    (features.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("Season").parquet(path))

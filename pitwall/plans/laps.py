@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.operators import cleaning as cl
 from pitwall.operators import features as ft
-from pitwall.session import scratch_path
+from pitwall.session import persist_partitioned, scratch_path
 from pitwall.sources.season_store import ingest_laps, run_season_ingest
 from pitwall.sources.tables import read_inputs, table_path
 
@@ -53,9 +53,7 @@ def annotated_laps(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean laps, persisted together with the three quarantine tables."""
     result = load_cleaning(spark, data_dir)
-    root = scratch_path(spark, "cleaning")
-    result.tagged.write.mode("overwrite").partitionBy("rule").parquet(root)
-    stored = spark.read.parquet(root)
+    stored = persist_partitioned(result.tagged, scratch_path(spark, "cleaning"), partition_by="rule")
     persisted = cl.CleaningResult(
         clean=stored.filter("rule = 'kept'").select(*result.clean.columns),
         compound_rejects=stored.filter("rule = 'compound'").select(*result.compound_rejects.columns),
@@ -88,9 +86,7 @@ def long_stints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lap_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-lap feature table, persisted partitioned by Season and read back."""
-    path = scratch_path(spark, "lap_features")
-    ft.write_lap_features(load_features(spark, data_dir), path)
-    return spark.read.parquet(path).select(*ft.CLEAN_COLUMNS, *ft.FEATURE_COLUMNS)
+    return persist_partitioned(load_features(spark, data_dir), scratch_path(spark, "lap_features"))
 
 
 def _feature_slice(spark, data_dir, *cols):

@@ -67,3 +67,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one table."""
     return os.path.join(checkpoint_root(spark), "tables", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def write_partitioned(df, path: str, partition_by: str = "Season") -> None:
+    """Write ``df`` under ``path`` partitioned by one column; a rerun replaces only its partitions."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_by).parquet(path))
+
+
+def read_back(spark: SparkSession, path: str, like):
+    """Read a table written from ``like``, with its schema and column order (also when empty)."""
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+
+
+def persist_partitioned(df, path: str, partition_by: str = "Season"):
+    """Write a table partitioned by ``partition_by`` and return it read back from storage.
+
+    Reading back cuts the lineage: later jobs start from the stored files
+    rather than recomputing the plan that produced them.
+    """
+    write_partitioned(df, path, partition_by)
+    return read_back(df.sparkSession, path, df)

@@ -63,3 +63,7 @@ TABLE_SCHEMAS = {
     "race_calendar": CALENDAR_SCHEMA,
     "car_telemetry": TELEMETRY_SCHEMA,
 }
+
+_LAP_TYPES = dict(LAP_FIELDS)
+_CONTEXT_TYPES = {"Season": _I, "RoundNumber": _I, "GrandPrix": _S, "LapTimeSeconds": _D}
+INGESTED_SCHEMA = _struct([(c, _LAP_TYPES.get(c) or _CONTEXT_TYPES[c]) for c in INGESTED_COLUMNS])

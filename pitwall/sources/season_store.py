@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import micros_to_seconds
-from pitwall.sources.schemas import CALENDAR_SCHEMA, INGESTED_COLUMNS, LAP_SCHEMA
+from pitwall.session import write_partitioned
+from pitwall.sources.schemas import CALENDAR_SCHEMA, INGESTED_COLUMNS, INGESTED_SCHEMA, LAP_SCHEMA
 from pitwall.sources.tables import accepted_files, check_file_schemas
 
 LAP_KEY = ["event_id", "Driver", "LapNumber"]
@@ -48,12 +49,11 @@ def season_row_counts(store: DataFrame) -> DataFrame:
 
 def write_season_store(df: DataFrame, path: str) -> None:
     """Write laps partitioned by Season; a season present in ``df`` replaces its partition."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("Season").parquet(path))
+    write_partitioned(df, path, "Season")
 
 
 def read_season_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*INGESTED_COLUMNS)
+    return spark.read.schema(INGESTED_SCHEMA).parquet(path).select(*INGESTED_COLUMNS)
 
 
 def run_season_ingest(spark: SparkSession, lap_path: str, calendar_path: str, store_path: str) -> dict:
