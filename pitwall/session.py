@@ -21,6 +21,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     # A window or join keyed by (race, driver) may reuse a partitioning on race.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
