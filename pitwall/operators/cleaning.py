@@ -97,8 +97,11 @@ class CleaningResult:
 
 def clean_laps(annotated: DataFrame, factor: float = SLOW_FACTOR) -> CleaningResult:
     """Reduce annotated laps to representative racing laps, with quarantines."""
-    tagged = tag_cleaning_rule(annotated, factor)
+    return cleaning_from_tagged(tag_cleaning_rule(annotated, factor))
 
+
+def cleaning_from_tagged(tagged: DataFrame) -> CleaningResult:
+    """Split rule-tagged laps (possibly read back from storage) into the cleaning outputs."""
     def rejects(rule: str) -> DataFrame:
         return tagged.filter(F.col("rule") == rule).select(*ANNOTATED_COLUMNS)
 

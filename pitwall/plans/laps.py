@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.operators import cleaning as cl
 from pitwall.operators import features as ft
-from pitwall.session import persist_partitioned, scratch_path
+from pitwall.session import materialize, persist_partitioned, scratch_path
 from pitwall.sources.season_store import ingest_laps, run_season_ingest
 from pitwall.sources.tables import read_inputs, table_path
 
@@ -23,7 +23,9 @@ def load_annotated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_cleaning(spark: SparkSession, data_dir: str) -> cl.CleaningResult:
-    return cl.clean_laps(load_annotated(spark, data_dir))
+    """Cleaning result whose rule-tagged laps are checkpointed once and shared by every branch."""
+    result = cl.clean_laps(load_annotated(spark, data_dir))
+    return cl.cleaning_from_tagged(materialize(result.tagged))
 
 
 def load_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,16 +54,9 @@ def annotated_laps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean laps, persisted together with the three quarantine tables."""
-    result = load_cleaning(spark, data_dir)
-    stored = persist_partitioned(result.tagged, scratch_path(spark, "cleaning"), partition_by="rule")
-    persisted = cl.CleaningResult(
-        clean=stored.filter("rule = 'kept'").select(*result.clean.columns),
-        compound_rejects=stored.filter("rule = 'compound'").select(*result.compound_rejects.columns),
-        lap_time_rejects=stored.filter("rule = 'lap_time'").select(*result.lap_time_rejects.columns),
-        position_rejects=stored.filter("rule = 'position'").select(*result.position_rejects.columns),
-        tagged=stored,
-    )
-    return persisted.clean
+    tagged = cl.tag_cleaning_rule(load_annotated(spark, data_dir))
+    stored = persist_partitioned(tagged, scratch_path(spark, "cleaning"), partition_by="rule")
+    return cl.cleaning_from_tagged(stored).clean
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,14 +8,10 @@ from pitwall.operators import pits as pt
 from pitwall.operators import reports as rp
 from pitwall.plans.laps import (ANNOTATED_CTE, CLEAN_CTE, FEATURES_CTE, load_annotated, load_cleaning,
                                 load_features, load_ingested)
-from pitwall.operators.cleaning import annotate_laps, clean_laps as _clean
+from pitwall.sources.schemas import ANNOTATED_COLUMNS
 from pitwall.operators.features import lap_features as _features
 
 
-def _participation(clean):
-    return rp.participation(clean)
-
-
 def participation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rounds with clean laps per driver and the part-season flag."""
     return rp.participation(load_cleaning(spark, data_dir).clean)
@@ -23,9 +19,7 @@ def participation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def laps_lost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timed laps removed by cleaning per driver and season."""
-    ingested = load_ingested(spark, data_dir)
-    clean = _clean(annotate_laps(ingested)).clean
-    return rp.laps_lost(ingested, clean)
+    return rp.laps_lost(load_ingested(spark, data_dir), load_cleaning(spark, data_dir).clean)
 
 
 def final_laps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +34,9 @@ def finishing_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def average_finish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean classified finish per driver and season."""
-    annotated = load_annotated(spark, data_dir)
-    clean = _clean(annotated).clean
-    return rp.average_finish(rp.finishing_order(rp.final_laps(annotated)), rp.participation(clean))
+    result = load_cleaning(spark, data_dir)
+    annotated = result.tagged.select(*ANNOTATED_COLUMNS)
+    return rp.average_finish(rp.finishing_order(rp.final_laps(annotated)), rp.participation(result.clean))
 
 
 def pace_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

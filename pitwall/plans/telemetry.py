@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.operators import telemetry as tm
-from pitwall.operators.cleaning import annotate_laps, clean_laps as _clean
-from pitwall.plans.laps import INGESTED_CTE, load_ingested
+from pitwall.plans.laps import INGESTED_CTE, load_cleaning, load_ingested
 from pitwall.session import persist_partitioned, scratch_path
 from pitwall.sources.tables import read_table
 
@@ -47,7 +46,7 @@ def best_lap_telemetry(spark: SparkSession, data_dir: str, min_races: int = 15)
 
 def load_cohort_telemetry(spark: SparkSession, data_dir: str, min_races: int = 15) -> DataFrame:
     ingested = load_ingested(spark, data_dir)
-    clean = _clean(annotate_laps(ingested)).clean
+    clean = load_cleaning(spark, data_dir).clean
     summaries = tm.best_lap_telemetry(ingested, _telemetry(spark, data_dir), min_races)
     return tm.cohort_telemetry(summaries, clean, min_races)
 

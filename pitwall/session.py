@@ -22,8 +22,6 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # A window or join keyed by (race, driver) may reuse a partitioning on race.
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
 
@@ -89,3 +87,14 @@ def persist_partitioned(df, path: str, partition_by: str = "Season"):
     """
     write_partitioned(df, path, partition_by)
     return read_back(df.sparkSession, path, df)
+
+
+def materialize(df):
+    """Checkpoint ``df`` to the reliable checkpoint folder and return the stored copy.
+
+    Later branches read the stored rows instead of recomputing the plan, the
+    lineage is cut (a lost executor recomputes from the files, not from the
+    raw input), and the stored copy keeps the plan's output partitioning.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

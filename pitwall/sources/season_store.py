@@ -27,11 +27,12 @@ def race_events(calendar: DataFrame) -> DataFrame:
 def ingest_laps(laps: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per distinct lap of a non-testing calendar event.
 
-    Repeated exports of a lap are identical, so duplicates collapse on the lap
-    key; the partial aggregate removes copies before they are shuffled. The
-    calendar is a small dimension table joined by event id.
+    Rows that share a lap key are identical copies, so a whole-row ``distinct``
+    is exact; it runs as a hash aggregate whose map-side partial step removes
+    copies before they are shuffled. The calendar is a small dimension table
+    joined by event id.
     """
-    distinct_laps = laps.dropDuplicates(LAP_KEY)
+    distinct_laps = laps.distinct()
     tagged = distinct_laps.join(race_events(calendar), "event_id", "inner")
     return tagged.withColumn("LapTimeSeconds", micros_to_seconds("LapTime")).select(*INGESTED_COLUMNS)
 
