@@ -124,13 +124,17 @@ def cleaning_audit(tagged: DataFrame) -> DataFrame:
             .orderBy("ord").drop("ord"))
 
 
+def lap_state_label() -> F.Column:
+    """Chart label of a lap: pit, then crash, then a racing compound, else null."""
+    return (F.when(F.col("PitInTime").isNotNull() | F.col("PitOutTime").isNotNull(), "pit")
+            .when(F.col("Position").isNull(), "crash")
+            .when(F.col("Compound").isin(RACING_COMPOUNDS), F.col("Compound")))
+
+
 def lap_state(annotated: DataFrame) -> DataFrame:
-    """Chart label of every lap: pit, then crash, then a racing compound, else null."""
-    state = (F.when(F.col("PitInTime").isNotNull() | F.col("PitOutTime").isNotNull(), "pit")
-             .when(F.col("Position").isNull(), "crash")
-             .when(F.col("Compound").isin(RACING_COMPOUNDS), F.col("Compound")))
+    """Every lap with its chart label."""
     return annotated.select("event_id", "Season", "GrandPrix", "Driver", "LapNumber",
-                            "LapTimeSeconds", state.alias("state"))
+                            "LapTimeSeconds", lap_state_label().alias("state"))
 
 
 def long_stints(laps: DataFrame, min_stint_len: int = 10) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.columns import (NEUTRALISING_FLAGS, RACE, RACE_DRIVER, RACE_DRIVER_STINT,
                                        SLICKS, any_flag, w)
 from pitwall.functions.quantiles import box_stats, group_quantiles
-from pitwall.operators.cleaning import lap_state
+from pitwall.operators.cleaning import lap_state_label
 
 SEASON_DRIVER = ["Season", "Driver"]
 
@@ -189,8 +189,6 @@ def head_to_head(annotated: DataFrame, race: tuple[int, str] | None = None,
         laps = laps.filter((F.col("Season") == race[0]) & (F.col("GrandPrix") == race[1]))
     if drivers:
         laps = laps.filter(F.col("Driver").isin(list(drivers)))
-    states = lap_state(laps).select("event_id", "Driver", "LapNumber", "state")
-    laps = laps.select(*RACE_DRIVER, "event_id", "LapNumber", "LapTimeSeconds", "PitInTime", "PitOutTime")
     order = w(RACE_DRIVER, "LapNumber")
     seg = laps.withColumns({
         "next_lap": F.lead("LapNumber").over(order),
@@ -198,9 +196,8 @@ def head_to_head(annotated: DataFrame, race: tuple[int, str] | None = None,
         "_next_out": F.lead("PitOutTime").over(order),
     }).filter(F.col("next_lap").isNotNull())
     pit = F.col("PitInTime").isNotNull() & F.col("_next_out").isNotNull()
-    return (seg.join(states, ["event_id", "Driver", "LapNumber"])
-            .select("Season", "GrandPrix", "Driver", "LapNumber", F.col("LapTimeSeconds").alias("t"),
-                    "next_lap", "next_t", F.when(pit, F.lit("pit")).otherwise(F.col("state")).alias("state")))
+    return seg.select("Season", "GrandPrix", "Driver", "LapNumber", F.col("LapTimeSeconds").alias("t"),
+                      "next_lap", "next_t", F.when(pit, F.lit("pit")).otherwise(lap_state_label()).alias("state"))
 
 
 def rubber_in(features: DataFrame) -> DataFrame:

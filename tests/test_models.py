@@ -171,3 +171,25 @@ def test_pace_trend_matches_brute_force(features):
     assert len(got) == len(np.unique(x))
     for r in got.itertuples():
         assert r.fitted == pytest.approx(_brute_lowess(x, y, r.RacePct, 0.05), abs=1e-9)
+
+
+def test_degradation_tables_match_pandas(features):
+    slopes = ty.degradation_slopes(features).cache()
+    pdf = slopes.toPandas()
+    track = ty.track_degradation(slopes).toPandas()
+    races = pdf[["Season", "GrandPrix"]].drop_duplicates()
+    assert len(track) == 3 * len(races)
+    for r in track.itertuples():
+        cell = pdf[(pdf.Season == r.Season) & (pdf.GrandPrix == r.GrandPrix) & (pdf.Compound == r.Compound)]
+        assert r.N == cell.N.sum()
+        med = cell.slope.dropna().median() if cell.slope.notna().any() else None
+        assert (pd.isna(r.median_slope) and med is None) or r.median_slope == pytest.approx(med, abs=1e-12)
+    drivers = ty.driver_degradation(slopes).toPandas()
+    for (season, driver), g in drivers.groupby(["Season", "Driver"]):
+        assert sorted(g.Compound) == ["HARD", "MEDIUM", "SOFT"]
+        mine = pdf[(pdf.Season == season) & (pdf.Driver == driver)]
+        assert (g.total_N == mine.N.sum()).all()
+        meds = [mine[mine.Compound == c].slope.dropna().median() for c in ["SOFT", "MEDIUM", "HARD"]]
+        meds = [m for m in meds if pd.notna(m)]
+        avg = g.season_avg.iloc[0]
+        assert (not meds and pd.isna(avg)) or avg == pytest.approx(np.mean(meds), abs=1e-12)

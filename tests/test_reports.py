@@ -35,3 +35,21 @@ CASES = [
 def test_report_matches_sql(spark, data_root, name, job, sql, key, folder):
     data_dir = os.path.join(data_root, folder)
     assert_same(job(spark, data_dir), sql, data_dir, key)
+
+
+def test_head_to_head_filters_select_a_subset(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from pitwall.operators import reports as rp
+    from pitwall.plans.laps import load_annotated
+    annotated = load_annotated(spark, small_dir)
+    everything = rp.head_to_head(annotated)
+    race = everything.select("Season", "GrandPrix").first()
+    pair = [r.Driver for r in everything.filter((F.col("Season") == race.Season)
+                                                & (F.col("GrandPrix") == race.GrandPrix))
+            .select("Driver").distinct().orderBy("Driver").limit(2).collect()]
+    chosen = rp.head_to_head(annotated, (race.Season, race.GrandPrix), tuple(pair))
+    expected = everything.filter((F.col("Season") == race.Season) & (F.col("GrandPrix") == race.GrandPrix)
+                                 & F.col("Driver").isin(pair))
+    assert chosen.count() > 0
+    assert chosen.exceptAll(expected).count() == 0 and expected.exceptAll(chosen).count() == 0
