@@ -2,10 +2,9 @@
 
 All windows are keyed by a race (or race and driver, or race and lap number),
 so they share one hash partitioning on the race. The only feature that spans
-races, ``LastRacePace``, is built from a small per-(race, driver) table of
-each driver's last three scaled laps, carried forward over the driver's
-previous races and joined back: no window ever holds a driver's whole career
-of laps.
+races, ``LastRacePace``, is built from small per-(race, driver) and
+per-(season, driver) tables of each driver's last three scaled laps, carried
+forward and joined back: no window ever holds a driver's whole career.
 """
 
 from __future__ import annotations
@@ -87,31 +86,51 @@ def lag_features(laps_with_dirty_air: DataFrame) -> DataFrame:
     })
 
 
+def _last(values: Column, n: int) -> Column:
+    """The last ``n`` elements of an array (all of them when shorter)."""
+    return F.slice(values, F.greatest(F.size(values) - F.lit(n - 1), F.lit(1)), n)
+
+
+def _carry(tails: DataFrame, keys: list[str], order: str, laps_back: int) -> Column:
+    """Concatenated tails of the previous ``laps_back`` rows of ``tails`` within ``keys``."""
+    frame = Window.partitionBy(*keys).orderBy(order).rowsBetween(-laps_back, -1)
+    return F.flatten(F.collect_list("_tail").over(frame))
+
+
 def recent_pace(scaled: DataFrame, laps_back: int = 3) -> DataFrame:
     """Mean y of the driver's previous ``laps_back`` clean laps, across races and seasons.
 
     Laps are ordered per driver by (Season, Round, LapNumber). Inside a race the
-    previous laps come from ``lag``; the rest are carried from the tails of the
-    driver's earlier races. Every race with clean laps has at least one, so the
-    tails of the previous ``laps_back`` races always suffice.
+    previous laps come from ``lag``. Earlier laps are carried in two levels, so
+    no window spans a driver's career of races: each race's last ``laps_back``
+    values are carried over the previous races of the same season, and each
+    season's last values over the driver's previous seasons (one row per
+    season). Every race and season with clean laps has at least one, so the
+    previous ``laps_back`` of them always suffice.
     """
     order = _by_lap()
-    in_race = F.array(*[F.lag("y", i).over(order) for i in range(laps_back, 0, -1)])
+    empty = F.array().cast("array<double>")
     laps = scaled.withColumns({
-        "_in_race": in_race,
+        "_in_race": F.array(*[F.lag("y", i).over(order) for i in range(laps_back, 0, -1)]),
         "_from_end": F.row_number().over(w(RACE_DRIVER, F.col("LapNumber").desc())),
     })
-    tails = (laps.filter(F.col("_from_end") <= laps_back)
-             .groupBy(*RACE_DRIVER, "Round")
-             .agg(F.sort_array(F.collect_list(F.struct("LapNumber", "y"))).alias("_tail"))
-             .withColumn("_tail", F.col("_tail.y")))
-    career = Window.partitionBy("Driver").orderBy("Season", "Round").rowsBetween(-laps_back, -1)
-    carry = (tails.withColumn("_carry", F.flatten(F.collect_list("_tail").over(career)))
-             .select(*RACE_DRIVER, "_carry"))
+    race_tails = (laps.filter(F.col("_from_end") <= laps_back)
+                  .groupBy(*RACE_DRIVER, "Round")
+                  .agg(F.sort_array(F.collect_list(F.struct("LapNumber", "y"))).alias("_tail"))
+                  .withColumn("_tail", F.col("_tail.y")))
+    in_season = race_tails.withColumn("_season_carry", _carry(race_tails, ["Driver", "Season"], "Round", laps_back))
+    season_tails = (in_season.withColumn("_last_round", F.max("Round").over(Window.partitionBy("Driver", "Season")))
+                    .filter(F.col("Round") == F.col("_last_round"))
+                    .select("Driver", "Season",
+                            _last(F.concat(F.coalesce("_season_carry", empty), "_tail"), laps_back).alias("_tail")))
+    earlier = season_tails.withColumn("_career", _carry(season_tails, ["Driver"], "Season", laps_back)) \
+        .select("Driver", "Season", "_career")
+    carry = (in_season.join(earlier, ["Driver", "Season"], "left")
+             .select(*RACE_DRIVER, F.concat(F.coalesce("_career", empty), F.coalesce("_season_carry", empty))
+                     .alias("_carry")))
     joined = laps.join(carry, RACE_DRIVER, "left")
-    prev = F.filter(F.concat(F.coalesce("_carry", F.array().cast("array<double>")), F.col("_in_race")),
-                    lambda v: v.isNotNull())
-    last = F.slice(prev, F.greatest(F.size(prev) - F.lit(laps_back - 1), F.lit(1)), laps_back)
+    prev = F.filter(F.concat(F.coalesce("_carry", empty), F.col("_in_race")), lambda v: v.isNotNull())
+    last = _last(prev, laps_back)
     total = F.aggregate(last, F.lit(0.0), lambda acc, v: acc + v)
     pace = F.when(F.size(last) > 0, total / F.size(last))
     return joined.withColumn("LastRacePace", pace).drop("_in_race", "_from_end", "_carry")

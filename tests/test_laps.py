@@ -39,3 +39,26 @@ def test_cleaning_audit(spark, small_dir):
     assert_same(df, plan.CLEANING_AUDIT_SQL, small_dir, ["rule"])
     total = sum(r.rows for r in df.collect())
     assert total == plan.annotated_laps(spark, small_dir).count()
+
+
+def test_recent_pace_across_races_of_a_season(spark, data_root):
+    import os
+    from tests.oracle import assert_same
+    data_dir = os.path.join(data_root, "sf0.1")
+    assert assert_same(plan.recent_pace(spark, data_dir), plan.RECENT_PACE_SQL, data_dir,
+                       ["event_id", "Driver", "LapNumber"]) > 10000
+
+
+def test_recent_pace_carries_over_short_races(spark):
+    from pitwall.operators.features import recent_pace
+    # A driver with one lap in each of four races of a season, then a new season.
+    rows = [(2020, "A", 1, 1, 0.1), (2020, "B", 2, 1, 0.2), (2020, "C", 3, 5, 0.3),
+            (2020, "C", 3, 6, 0.4), (2020, "D", 4, 2, 0.5), (2021, "A", 1, 1, 0.6),
+            (2021, "A", 1, 2, 0.7)]
+    df = spark.createDataFrame([(s, g, "X", r, lap, y) for s, g, r, lap, y in rows],
+                               "Season int, GrandPrix string, Driver string, Round int, LapNumber int, y double")
+    got = {(r.Season, r.LapNumber, r.GrandPrix): r.LastRacePace for r in recent_pace(df).collect()}
+    expected = {(2020, 1, "A"): None, (2020, 1, "B"): 0.1, (2020, 5, "C"): 0.15, (2020, 6, "C"): 0.2,
+                (2020, 2, "D"): 0.3, (2021, 1, "A"): 0.4, (2021, 2, "A"): 0.5}
+    for key, value in expected.items():
+        assert (got[key] is None and value is None) or abs(got[key] - value) < 1e-12, key
