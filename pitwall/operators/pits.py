@@ -33,7 +33,7 @@ def pit_stops(annotated: DataFrame, max_seconds: float = 60.0) -> DataFrame:
 
 def pit_by_team(stops: DataFrame) -> DataFrame:
     """Box statistics of stop durations per team and season, quickest crews first."""
-    return box_stats(stops, ["Season", "Team"], "duration_s").orderBy("median", "Team", "Season")
+    return box_stats(stops, ["Season", "Team"], "duration_s", distributed=True).orderBy("median", "Team", "Season")
 
 
 def pit_by_race(stops: DataFrame) -> DataFrame:

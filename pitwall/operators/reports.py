@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.columns import (NEUTRALISING_FLAGS, RACE, RACE_DRIVER, RACE_DRIVER_STINT,
                                        SLICKS, any_flag, w)
-from pitwall.functions.quantiles import box_stats, group_quantiles
+from pitwall.functions.quantiles import box_stats, distributed_quantiles
 from pitwall.operators.cleaning import lap_state_label
 
 SEASON_DRIVER = ["Season", "Driver"]
@@ -76,8 +76,13 @@ def average_finish(finishing: DataFrame, participation_df: DataFrame) -> DataFra
 
 
 def pace_percentiles(features: DataFrame, participation_df: DataFrame) -> DataFrame:
-    """P10, P25, P50 and P90 of each driver's scaled pace over a season."""
-    q = group_quantiles(features, SEASON_DRIVER, "y", [0.10, 0.25, 0.50, 0.90], ["P10", "P25", "P50", "P90"])
+    """P10, P25, P50 and P90 of each driver's scaled pace over a season.
+
+    A driver's season may be a large share of all laps, so the exact quantiles
+    are computed without holding the group in one task.
+    """
+    q = distributed_quantiles(features, SEASON_DRIVER, "y", [0.10, 0.25, 0.50, 0.90],
+                              ["P10", "P25", "P50", "P90"])
     return (_with_part_season(q, participation_df)
             .select("Season", "Driver", "P10", "P25", "P50", "P90", "part_season")
             .orderBy("P50", "Driver", "Season"))
