@@ -114,6 +114,14 @@ def cleaning_from_tagged(tagged: DataFrame) -> CleaningResult:
     )
 
 
+QUARANTINE_RULES = ["compound", "lap_time", "position"]
+
+
+def quarantined(tagged: DataFrame) -> DataFrame:
+    """Rows of the three quarantine tables, each with the rule that set it aside."""
+    return tagged.filter(F.col("rule").isin(QUARANTINE_RULES)).select(*ANNOTATED_COLUMNS, "rule")
+
+
 def cleaning_audit(tagged: DataFrame) -> DataFrame:
     """Rows removed by each rule (first failing rule only) and rows kept."""
     spark = tagged.sparkSession

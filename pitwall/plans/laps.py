@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitwall.operators import cleaning as cl
 from pitwall.operators import features as ft
 from pitwall.session import materialize, persist_partitioned, scratch_path
+from pitwall.sources import season_store as store
 from pitwall.sources.season_store import ingest_laps, run_season_ingest
 from pitwall.sources.tables import read_inputs, table_path
 
@@ -59,6 +60,17 @@ def clean_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.cleaning_from_tagged(stored).clean
 
 
+def cleaning_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three quarantine tables as one: every annotated lap set aside, with its rule."""
+    return cl.quarantined(load_cleaning(spark, data_dir).tagged)
+
+
+def events_without_laps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-testing calendar events whose sessions yielded no lap rows."""
+    laps, calendar = read_inputs(spark, data_dir, "lap_times", "race_calendar")
+    return store.events_without_laps(laps, calendar)
+
+
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows removed by each cleaning rule, and rows kept."""
     return cl.cleaning_audit(load_cleaning(spark, data_dir).tagged)
@@ -277,3 +289,9 @@ PACK_COUNT_SQL = f"WITH {FEATURES_CTE} SELECT {LAP_KEY_SQL}, PackCount_S3 FROM f
 GAP_TO_LEADER_SQL = f"WITH {FEATURES_CTE} SELECT {LAP_KEY_SQL}, LeadLapTime, GapToLeader FROM features"
 LAG_FEATURES_SQL = (f"WITH {FEATURES_CTE} SELECT {LAP_KEY_SQL}, LapTime_lag1, LapTime_lag2, LapTime_lag3, "
                     "TyreLife_lag1, DirtyAir_lag1 FROM features")
+
+CLEANING_REJECTS_SQL = f"""WITH {TAGGED_CTE}
+SELECT * EXCLUDE (rule), rule FROM tagged WHERE rule IN ('compound', 'lap_time', 'position')"""
+EVENTS_WITHOUT_LAPS_SQL = """
+SELECT event_id, Season, RoundNumber, EventName AS GrandPrix FROM race_calendar
+WHERE EventFormat <> 'testing' AND event_id NOT IN (SELECT event_id FROM lap_times)"""

@@ -62,3 +62,14 @@ def test_recent_pace_carries_over_short_races(spark):
                 (2020, 2, "D"): 0.3, (2021, 1, "A"): 0.4, (2021, 2, "A"): 0.5}
     for key, value in expected.items():
         assert (got[key] is None and value is None) or abs(got[key] - value) < 1e-12, key
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rejects_and_missing_events(spark, data_root, folder):
+    import os
+    from tests.oracle import assert_same
+    data_dir = os.path.join(data_root, folder)
+    n = assert_same(plan.cleaning_rejects(spark, data_dir), plan.CLEANING_REJECTS_SQL, data_dir,
+                    ["event_id", "Driver", "LapNumber"])
+    assert n > 0
+    assert_same(plan.events_without_laps(spark, data_dir), plan.EVENTS_WITHOUT_LAPS_SQL, data_dir, ["event_id"])
