@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.columns import (RACE, RACE_DRIVER_STINT, RACING_COMPOUNDS, flag,
                                        neutralised, w)
-from pitwall.sources.schemas import ANNOTATED_COLUMNS, CLEAN_COLUMNS
+from pitwall.sources.schemas import ANNOTATED_COLUMNS, CLEAN_COLUMNS, CLEANING_DROPPED
 
 RULES = ["neutralised_or_pit", "compound", "lap_time", "position", "slow_outlier",
          "deleted_or_generated", "kept"]
@@ -40,16 +40,90 @@ def add_track_status_flags(laps: DataFrame, status_col: str = "TrackStatus") ->
     })
 
 
-def annotate_laps(ingested: DataFrame) -> DataFrame:
-    """Add Round, stint_lap, RacePct and track-status flags to every ingested lap."""
+def stint_lap() -> F.Column:
+    """1-based position of the lap within its stint; null when the stint is unknown."""
+    return F.when(F.col("Stint").isNotNull(),
+                  F.row_number().over(w(RACE_DRIVER_STINT, "LapNumber"))).cast("int")
+
+
+def race_pct() -> F.Column:
+    """Lap number over the race's last lap number: how far into the race (the fuel proxy)."""
+    return F.col("LapNumber") / F.max("LapNumber").over(w(RACE))
+
+
+def add_basic_features(ingested: DataFrame) -> DataFrame:
+    """Add Round, stint_lap and RacePct to ingested laps (lap time in seconds is set at ingest).
+
+    The laps are hash-partitioned by race once; the stint and race windows and
+    the join to the per-race round table all reuse that partitioning.
+    """
     laps = partition_by_race(ingested)
     laps = laps.join(race_rounds(ingested), RACE, "left")
-    laps = laps.withColumns({
-        "stint_lap": F.when(F.col("Stint").isNotNull(),
-                            F.row_number().over(w(RACE_DRIVER_STINT, "LapNumber"))).cast("int"),
-        "RacePct": F.col("LapNumber") / F.max("LapNumber").over(w(RACE)),
-    })
-    return add_track_status_flags(laps).select(*ANNOTATED_COLUMNS)
+    return laps.withColumns({"stint_lap": stint_lap(), "RacePct": race_pct()})
+
+
+def annotate_laps(ingested: DataFrame) -> DataFrame:
+    """Add Round, stint_lap, RacePct and track-status flags to every ingested lap."""
+    return add_track_status_flags(add_basic_features(ingested)).select(*ANNOTATED_COLUMNS)
+
+
+# ------------------------------------------------------------ single cleaning steps
+# Each step is a plain DataFrame -> DataFrame (or (kept, rejected)) function, so a
+# caller can compose any subset with ``df.transform``. ``clean_stepwise`` applies
+# them in the cleaning order; ``tag_cleaning_rule`` computes the same result in one
+# pass and is what the jobs use.
+
+def _pit_lap() -> F.Column:
+    return F.col("PitInTime").isNotNull() | F.col("PitOutTime").isNotNull()
+
+
+def _racing_compound() -> F.Column:
+    return F.coalesce(F.col("Compound").isin(RACING_COMPOUNDS), F.lit(False))
+
+
+def drop_neutralised_and_pit(laps: DataFrame) -> DataFrame:
+    """Drop laps run under safety car, red flag or virtual safety car, and in- and out-laps.
+
+    Yellow-flag laps (status 2) stay.
+    """
+    return laps.filter(~(neutralised() | _pit_lap()))
+
+
+def split_compound(laps: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(kept, rejected): laps on a racing compound, and the rest including a null compound."""
+    ok = _racing_compound()
+    return laps.filter(ok), laps.filter(~ok)
+
+
+def split_missing(laps: DataFrame, col: str) -> tuple[DataFrame, DataFrame]:
+    """(kept, rejected): laps with a value in ``col``, and laps without one."""
+    return laps.filter(F.col(col).isNotNull()), laps.filter(F.col(col).isNull())
+
+
+def drop_deleted_generated(laps: DataFrame) -> DataFrame:
+    """Drop laps deleted by the stewards or generated by the timing feed; a null flag is false."""
+    return laps.filter(~(flag("Deleted") | flag("FeedGenerated")))
+
+
+def prune_columns(laps: DataFrame) -> DataFrame:
+    """Drop the columns the cleaning rules have used up; names not present are ignored."""
+    return laps.drop(*CLEANING_DROPPED)
+
+
+def clean_stepwise(annotated: DataFrame, factor: float = SLOW_FACTOR) -> CleaningResult:
+    """The cleaning rules applied one after another, each on the survivors of the last.
+
+    The slow-lap median therefore sees deleted laps, and a lap enters only the
+    first quarantine it fails. Equal to ``clean_laps``, which does it in one pass.
+    """
+    laps = drop_neutralised_and_pit(annotated)
+    laps, compound_rejects = split_compound(laps)
+    laps, lap_time_rejects = split_missing(laps, "LapTime")
+    laps, position_rejects = split_missing(laps, "Position")
+    laps = drop_deleted_generated(drop_slow_outliers(laps, factor))
+    return CleaningResult(clean=prune_columns(laps).select(*CLEAN_COLUMNS),
+                          compound_rejects=compound_rejects, lap_time_rejects=lap_time_rejects,
+                          position_rejects=position_rejects, tagged=None)
 
 
 def _stint_median(col: str, keep: F.Column | None = None) -> F.Column:
@@ -69,9 +143,8 @@ def drop_slow_outliers(laps: DataFrame, factor: float = SLOW_FACTOR) -> DataFram
 
 def tag_cleaning_rule(annotated: DataFrame, factor: float = SLOW_FACTOR) -> DataFrame:
     """Annotated laps plus ``rule``: the first cleaning rule each lap fails, or 'kept'."""
-    pit = F.col("PitInTime").isNotNull() | F.col("PitOutTime").isNotNull()
-    r1 = neutralised() | pit
-    r2 = ~F.coalesce(F.col("Compound").isin(RACING_COMPOUNDS), F.lit(False))
+    r1 = neutralised() | _pit_lap()
+    r2 = ~_racing_compound()
     r3 = F.col("LapTime").isNull()
     r4 = F.col("Position").isNull()
     survivors = ~(r1 | r2 | r3 | r4)
@@ -87,12 +160,12 @@ def tag_cleaning_rule(annotated: DataFrame, factor: float = SLOW_FACTOR) -> Data
 
 @dataclass
 class CleaningResult:
-    """Clean laps, the three quarantine tables and the tagged source frame."""
+    """Clean laps, the three quarantine tables and the rule-tagged frame (None when built step by step)."""
     clean: DataFrame
     compound_rejects: DataFrame
     lap_time_rejects: DataFrame
     position_rejects: DataFrame
-    tagged: DataFrame
+    tagged: DataFrame | None
 
 
 def clean_laps(annotated: DataFrame, factor: float = SLOW_FACTOR) -> CleaningResult:

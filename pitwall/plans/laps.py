@@ -81,6 +81,68 @@ def drop_slow_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.drop_slow_outliers(load_annotated(spark, data_dir))
 
 
+def basic_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingested laps with Round, stint_lap and RacePct (lap time in seconds comes with ingest)."""
+    return cl.add_basic_features(load_ingested(spark, data_dir))
+
+
+def round_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each race with its Round: the rank of its name within the season."""
+    return cl.race_rounds(load_ingested(spark, data_dir))
+
+
+def stint_lap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position of every ingested lap within its tyre stint."""
+    laps = cl.partition_by_race(load_ingested(spark, data_dir))
+    return laps.select(*ft.LAP_KEY, "Season", "GrandPrix", "Stint", cl.stint_lap().alias("stint_lap"))
+
+
+def race_pct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the race completed at every ingested lap."""
+    laps = cl.partition_by_race(load_ingested(spark, data_dir))
+    return laps.select(*ft.LAP_KEY, "Season", "GrandPrix", cl.race_pct().alias("RacePct"))
+
+
+def track_status_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The track-status string of every ingested lap split into seven flags."""
+    laps = load_ingested(spark, data_dir).select(*ft.LAP_KEY, "TrackStatus")
+    return cl.add_track_status_flags(laps)
+
+
+def drop_neutralised_and_pit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annotated laps without neutralised laps and without in- and out-laps."""
+    return cl.drop_neutralised_and_pit(load_annotated(spark, data_dir))
+
+
+def _stepwise_rejects(spark: SparkSession, data_dir: str, which: str) -> DataFrame:
+    return getattr(cl.clean_stepwise(load_annotated(spark, data_dir)), which)
+
+
+def quarantine_compound(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Laps that reach the compound rule on an unknown or missing compound."""
+    return _stepwise_rejects(spark, data_dir, "compound_rejects")
+
+
+def quarantine_lap_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Laps that reach the lap-time rule without a lap time."""
+    return _stepwise_rejects(spark, data_dir, "lap_time_rejects")
+
+
+def quarantine_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Laps that reach the position rule without a position (crash laps)."""
+    return _stepwise_rejects(spark, data_dir, "position_rejects")
+
+
+def drop_deleted_generated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annotated laps without steward-deleted and feed-generated laps."""
+    return cl.drop_deleted_generated(load_annotated(spark, data_dir))
+
+
+def prune_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annotated laps without the columns that only the cleaning rules read."""
+    return cl.prune_columns(load_annotated(spark, data_dir))
+
+
 def lap_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every annotated lap labelled pit, crash or its compound."""
     return cl.lap_state(load_annotated(spark, data_dir))
@@ -295,3 +357,25 @@ SELECT * EXCLUDE (rule), rule FROM tagged WHERE rule IN ('compound', 'lap_time',
 EVENTS_WITHOUT_LAPS_SQL = """
 SELECT event_id, Season, RoundNumber, EventName AS GrandPrix FROM race_calendar
 WHERE EventFormat <> 'testing' AND event_id NOT IN (SELECT event_id FROM lap_times)"""
+
+BASIC_FEATURES_SQL = f"""WITH {ANNOTATED_CTE}
+SELECT * EXCLUDE (TS_1, TS_2, TS_3, TS_4, TS_5, TS_6, TS_7) FROM annotated"""
+ROUND_INDEX_SQL = f"WITH {ANNOTATED_CTE} SELECT Season, GrandPrix, Round FROM rounds"
+STINT_LAP_SQL = f"WITH {ANNOTATED_CTE} SELECT {LAP_KEY_SQL}, Season, GrandPrix, Stint, stint_lap FROM annotated"
+RACE_PCT_SQL = f"WITH {ANNOTATED_CTE} SELECT {LAP_KEY_SQL}, Season, GrandPrix, RacePct FROM annotated"
+TRACK_STATUS_FLAGS_SQL = f"""WITH {ANNOTATED_CTE}
+SELECT {LAP_KEY_SQL}, TrackStatus, TS_1, TS_2, TS_3, TS_4, TS_5, TS_6, TS_7 FROM annotated"""
+DROP_NEUTRALISED_AND_PIT_SQL = f"""WITH {ANNOTATED_CTE}
+SELECT * FROM annotated
+WHERE NOT (TS_4 OR TS_5 OR TS_6 OR TS_7 OR PitInTime IS NOT NULL OR PitOutTime IS NOT NULL)"""
+QUARANTINE_COMPOUND_SQL = f"""WITH {TAGGED_CTE}
+SELECT * EXCLUDE (rule) FROM tagged WHERE rule = 'compound'"""
+QUARANTINE_LAP_TIME_SQL = f"""WITH {TAGGED_CTE}
+SELECT * EXCLUDE (rule) FROM tagged WHERE rule = 'lap_time'"""
+QUARANTINE_POSITION_SQL = f"""WITH {TAGGED_CTE}
+SELECT * EXCLUDE (rule) FROM tagged WHERE rule = 'position'"""
+DROP_DELETED_GENERATED_SQL = f"""WITH {ANNOTATED_CTE}
+SELECT * FROM annotated WHERE NOT (coalesce(Deleted, false) OR coalesce(FeedGenerated, false))"""
+PRUNE_COLUMNS_SQL = f"""WITH {ANNOTATED_CTE}
+SELECT * EXCLUDE (PitOutTime, PitInTime, Deleted, DeletedReason, FeedGenerated, TS_3, TS_4, TS_5, TS_6, TS_7)
+FROM annotated"""
