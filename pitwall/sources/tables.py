@@ -39,7 +39,7 @@ _ARROW_TO_SPARK = {
 FILE_CHECK_SCHEMA = "path string, ok boolean, reason string"
 
 
-def _arrow_uri(path: str) -> str:
+def arrow_uri(path: str) -> str:
     """Hadoop object-store schemes under the name Arrow's file systems use."""
     for scheme in ("s3a://", "s3n://"):
         if path.startswith(scheme):
@@ -56,7 +56,7 @@ def _footer_matches(expected: T.StructType):
             rows = []
             for path in pdf["path"]:
                 try:
-                    fs, inner = pafs.FileSystem.from_uri(_arrow_uri(path))
+                    fs, inner = pafs.FileSystem.from_uri(arrow_uri(path))
                     with fs.open_input_file(inner) as handle:
                         schema = pq.read_schema(handle)
                     found = {f.name: _ARROW_TO_SPARK.get(str(f.type)) for f in schema}
