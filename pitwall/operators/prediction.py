@@ -98,8 +98,10 @@ def feature_encoding(frame: DataFrame, roles: DataFrame) -> DataFrame:
         value = (F.col(c) - F.lit(mean if mean is not None else 0.0)) / F.lit(sd)
         scaled.append(F.coalesce(value.cast("double"), F.lit(float("nan"))))
     out = frame
+    # One row per distinct category value: Spark broadcasts it when its measured size is under
+    # the broadcast threshold and shuffles both sides otherwise.
     for col in CATEGORICAL:
-        out = out.join(F.broadcast(_category_codes(tune, col)), col, "left")
+        out = out.join(_category_codes(tune, col), col, "left")
     codes = [F.coalesce(F.col(f"_{c}_code"), F.lit(-1.0)) for c in CATEGORICAL]
     return out.select(*LAP_KEY, F.array(*scaled, *codes).alias("features"))
 

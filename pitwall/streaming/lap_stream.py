@@ -14,7 +14,6 @@ before the first start so that state is kept on local disk, not in memory.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.functions.columns import micros_to_seconds
@@ -32,7 +31,11 @@ def lap_stream(spark: SparkSession, source: str, max_files_per_trigger: int | No
 
 def ingest_stream(laps: DataFrame, calendar: DataFrame) -> DataFrame:
     """Tag streamed laps with their race and drop every repeat of a lap key."""
-    tagged = laps.join(F.broadcast(race_events(calendar)), "event_id", "inner")
+    # The calendar is a static table: the planner broadcasts it when its size is under the
+    # broadcast threshold and falls back to a shuffled join otherwise.
+    tagged = laps.join(race_events(calendar), "event_id", "inner")
+    # A repeat may arrive at any lateness, so the seen keys cannot be dropped by a watermark;
+    # the state is one small key per lap, spread over tasks by key hash and kept in RocksDB.
     return (tagged.dropDuplicates(LAP_KEY)
             .withColumn("LapTimeSeconds", micros_to_seconds("LapTime"))
             .select(*INGESTED_COLUMNS))
