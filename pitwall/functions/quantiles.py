@@ -34,13 +34,24 @@ def group_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
     return out.select(*keys, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
+def _narrow(df: DataFrame, keys: list[str], value: str, alias: str) -> DataFrame:
+    """The non-null (keys, value) columns, checkpointed.
+
+    Range partitioning samples its input in one job and the numbering runs in
+    another; reading this narrow stored copy keeps both from recomputing the
+    plan that produced ``df``.
+    """
+    checkpoint_root(df.sparkSession)
+    narrow = df.select(*keys, F.col(value).alias(alias)).filter(F.col(alias).isNotNull())
+    return narrow.checkpoint(eager=True)
+
+
 def distributed_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float],
                           names: list[str] | None = None, partitions: int | None = None) -> DataFrame:
     """Exact interpolated quantiles per group, with no group held by one task."""
     names = names or [_qname(p) for p in probs]
     spark = df.sparkSession
-    checkpoint_root(spark)
-    vals = df.select(*keys, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
+    vals = _narrow(df, keys, value, "_v")
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranked = (vals.repartitionByRange(n_parts, *keys, "_v")
               .sortWithinPartitions(*keys, "_v")
@@ -74,8 +85,11 @@ def distributed_quantiles(df: DataFrame, keys: list[str], value: str, probs: lis
 
 def box_stats(df: DataFrame, keys: list[str], value: str, distributed: bool = False) -> DataFrame:
     """Box-plot statistics per group: n, quartiles, whiskers at 1.5 IQR and outlier count."""
-    quant = distributed_quantiles if distributed else group_quantiles
-    q = quant(df, keys, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    if distributed:
+        df = _narrow(df, keys, value, value)
+        q = distributed_quantiles(df, keys, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    else:
+        q = group_quantiles(df, keys, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     q = q.withColumn("IQR", F.col("q3") - F.col("q1")).withColumns({
         "_lo": F.col("q1") - 1.5 * F.col("IQR"), "_hi": F.col("q3") + 1.5 * F.col("IQR"),
     })
