@@ -37,6 +37,11 @@ def load_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return ft.lap_features(load_clean(spark, data_dir))
 
 
+def load_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean laps with the scaled lap time y only: one race window, for jobs that need no other feature."""
+    return ft.scaled_lap_time(cl.partition_by_race(load_clean(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- jobs
 
 

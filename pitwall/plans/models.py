@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pitwall.operators import stats as st
 from pitwall.operators import tyres as ty
 from pitwall.operators.cleaning import long_stints as _long_stints
-from pitwall.plans.laps import FEATURES_CTE, load_features
+from pitwall.plans.laps import FEATURES_CTE, load_scaled
 
 
 def _long_features(spark, data_dir):
-    return _long_stints(load_features(spark, data_dir))
+    return _long_stints(load_scaled(spark, data_dir))
 
 
 def fuel_slope(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,32 +33,32 @@ def compound_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def degradation_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Huber tyre-degradation slope per race, driver and slick compound."""
-    return ty.degradation_slopes(load_features(spark, data_dir))
+    return ty.degradation_slopes(load_scaled(spark, data_dir))
 
 
 def track_degradation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Race x compound median degradation slopes."""
-    return ty.track_degradation(ty.degradation_slopes(load_features(spark, data_dir)))
+    return ty.track_degradation(ty.degradation_slopes(load_scaled(spark, data_dir)))
 
 
 def driver_degradation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Driver x compound median degradation slopes per season."""
-    return ty.driver_degradation(ty.degradation_slopes(load_features(spark, data_dir)))
+    return ty.driver_degradation(ty.degradation_slopes(load_scaled(spark, data_dir)))
 
 
 def compound_anova(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type II ANOVA of scaled pace on compound and tyre age."""
-    return st.compound_anova(load_features(spark, data_dir))
+    return st.compound_anova(load_scaled(spark, data_dir))
 
 
 def driver_mixed_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """REML mixed model of scaled pace on tyre age with driver intercepts."""
-    return st.driver_mixed_model(load_features(spark, data_dir))
+    return st.driver_mixed_model(load_scaled(spark, data_dir))
 
 
 def pace_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """LOWESS curve of scaled pace against race progress."""
-    return st.pace_trend(load_features(spark, data_dir))
+    return st.pace_trend(load_scaled(spark, data_dir))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -7,9 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pitwall.operators import pits as pt
 from pitwall.operators import reports as rp
 from pitwall.plans.laps import (ANNOTATED_CTE, CLEAN_CTE, FEATURES_CTE, load_annotated, load_cleaning,
-                                load_features, load_ingested)
+                                load_ingested, load_scaled)
 from pitwall.sources.schemas import ANNOTATED_COLUMNS
-from pitwall.operators.features import lap_features as _features
+from pitwall.operators.cleaning import partition_by_race
+from pitwall.operators.features import scaled_lap_time
+
+
+def _scaled(clean: DataFrame) -> DataFrame:
+    """Clean laps with the scaled lap time y (the only feature the season reports read)."""
+    return scaled_lap_time(partition_by_race(clean))
 
 
 def participation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +48,7 @@ def average_finish(spark: SparkSession, data_dir: str) -> DataFrame:
 def pace_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled-pace percentiles per driver and season."""
     clean = load_cleaning(spark, data_dir).clean
-    return rp.pace_percentiles(_features(clean), rp.participation(clean))
+    return rp.pace_percentiles(_scaled(clean), rp.participation(clean))
 
 
 def percentile_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,12 +65,12 @@ def driver_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 def stint_variability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread of scaled pace around stint medians per driver."""
     clean = load_cleaning(spark, data_dir).clean
-    return rp.stint_variability(_features(clean), rp.participation(clean))
+    return rp.stint_variability(_scaled(clean), rp.participation(clean))
 
 
 def compound_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box statistics of scaled pace per slick compound."""
-    return rp.compound_distribution(load_features(spark, data_dir))
+    return rp.compound_distribution(load_scaled(spark, data_dir))
 
 
 def stint_length(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +100,7 @@ def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rubber_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track speed-up from lap 2 to the penultimate clean lap per race."""
-    return rp.rubber_in(load_features(spark, data_dir))
+    return rp.rubber_in(load_scaled(spark, data_dir))
 
 
 def pit_stops(spark: SparkSession, data_dir: str) -> DataFrame:
