@@ -67,7 +67,7 @@ def clean_laps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three quarantine tables as one: every annotated lap set aside, with its rule."""
-    return cl.quarantined(load_cleaning(spark, data_dir).tagged)
+    return cl.quarantined(cl.tag_cleaning_rule(load_annotated(spark, data_dir)))
 
 
 def events_without_laps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def events_without_laps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows removed by each cleaning rule, and rows kept."""
-    return cl.cleaning_audit(load_cleaning(spark, data_dir).tagged)
+    return cl.cleaning_audit(cl.tag_cleaning_rule(load_annotated(spark, data_dir)))
 
 
 def drop_slow_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
