@@ -12,7 +12,9 @@ JOBS = [
     reports.head_to_head, reports.rubber_in, reports.pit_stops, reports.pit_by_race,
     telemetry.fastest_laps, telemetry.lap_telemetry, telemetry.best_lap_telemetry,
     models.fuel_slope, models.fuel_adjusted_laps, models.compound_deltas, models.degradation_slopes,
-    models.track_degradation,
+    models.track_degradation, models.compound_anova, models.driver_mixed_model, models.pace_trend,
+    reports.pace_percentiles, reports.compound_distribution, laps.basic_features, laps.stint_lap,
+    laps.race_pct, laps.quarantine_compound, laps.drop_deleted_generated,
 ]
 
 
@@ -54,3 +56,23 @@ def test_lap_windows_share_one_race_partitioning(spark, small_dir):
     # the other shuffles carry the small table of race rounds, and the rounds
     # branch reuses the de-duplication shuffle.
     assert len(lap_shuffles) == 1
+
+
+@pytest.mark.parametrize("job", [models.fuel_slope, models.compound_anova, reports.rubber_in],
+                         ids=["fuel_slope", "compound_anova", "rubber_in"])
+def test_scaled_pace_jobs_skip_the_feature_table(spark, small_dir, job):
+    """Jobs that read only the scaled lap time build no traffic gaps and no recent-pace carry."""
+    plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LastRacePace" not in plan and "_carry" not in plan and "GapAhead_S1" not in plan
+
+
+def test_feather_scan_has_one_partition_per_file(spark, tiny_dir):
+    import tempfile
+    from pitwall.sources.feather import read_feather, write_feather
+    from pitwall.sources.tables import read_table
+    laps = read_table(spark, tiny_dir, "lap_times").repartition(5)
+    path = tempfile.mkdtemp(prefix="run-plan-") + "/laps"
+    write_feather(laps, path)
+    scanned = read_feather(spark, path, laps.schema)
+    assert scanned.rdd.getNumPartitions() == 5
+    assert "BatchEvalPython" not in _plan(scanned.filter("LapNumber > 3"))
