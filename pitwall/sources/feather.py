@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -33,7 +34,7 @@ def _fs(path: str):
 
     from pitwall.sources.tables import arrow_uri
     uri = arrow_uri(path)
-    if "://" not in uri:
+    if not urlparse(uri).scheme:
         return pafs.LocalFileSystem(), os.path.abspath(uri)
     return pafs.FileSystem.from_uri(uri)
 

@@ -89,3 +89,13 @@ def test_season_store_counts_what_was_written(spark, small_dir):
     tables = {r.table for r in report.collect()}
     assert tables == {"laps", "best_lap_telemetry"}
     assert report.filter(F.col("rows") <= 0).count() == 0
+
+
+def test_file_scheme_paths_stay_absolute(spark, tmp_path, monkeypatch):
+    df = spark.createDataFrame(_rows(), SCHEMA)
+    target = tmp_path / "t"
+    monkeypatch.chdir(tmp_path)
+    write_feather(df, f"file:{target}")
+    assert any(n.endswith(".feather") for n in os.listdir(target))
+    assert not (tmp_path / "file:").exists()
+    assert _same(read_feather(spark, f"file://{target}", df.schema), df)
