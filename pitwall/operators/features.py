@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import RACE, RACE_DRIVER, RACE_LAP, w
+from pitwall.session import materialize
 from pitwall.sources.schemas import CLEAN_COLUMNS
 
 INF = float("inf")
@@ -118,6 +119,9 @@ def recent_pace(scaled: DataFrame, laps_back: int = 3) -> DataFrame:
                   .groupBy(*RACE_DRIVER, "Round")
                   .agg(F.sort_array(F.collect_list(F.struct("LapNumber", "y"))).alias("_tail"))
                   .withColumn("_tail", F.col("_tail.y")))
+    # One small row per race and driver, read by two branches below: store it once so
+    # neither branch re-runs the race windows over every clean lap.
+    race_tails = materialize(race_tails)
     in_season = race_tails.withColumn("_season_carry", _carry(race_tails, ["Driver", "Season"], "Round", laps_back))
     season_tails = (in_season.withColumn("_last_round", F.max("Round").over(Window.partitionBy("Driver", "Season")))
                     .filter(F.col("Round") == F.col("_last_round"))
