@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -101,3 +102,38 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df, name: str):
+    """Write ``df`` once as a table under the checkpoint root and return it read back.
+
+    Cuts the lineage like a checkpoint, but computes the rows only once and
+    lets the planner know the size of the stored table.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return read_back(df.sparkSession, path, df)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers, wherever they run.
+
+    The workers of a cluster do not see the caller's import path, so the code
+    travels with the application as one archive, once per application.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    if os.path.isdir(package):
+        archive = os.path.join(tempfile.mkdtemp(prefix="pitwall-code-"), "pitwall-code.zip")
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as out:
+            for folder, _, files in os.walk(package):
+                for file in sorted(f for f in files if f.endswith(".py")):
+                    path = os.path.join(folder, file)
+                    out.write(path, os.path.relpath(path, os.path.dirname(package)))
+        sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
