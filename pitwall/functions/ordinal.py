@@ -24,5 +24,5 @@ def with_ordinal(df: DataFrame, order_cols: list[str], name: str = "idx") -> Dat
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
     return (ranked.join(F.broadcast(blocks), "_pid")
-            .withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_base")).cast("int"))
+            .withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_base")).cast("bigint"))
             .drop("_pid", "_mid", "_cnt", "_base", "_offset"))

@@ -12,7 +12,7 @@ import itertools
 import math
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
@@ -36,9 +36,10 @@ MODEL_FRAME_COLUMNS = ["event_id", "Season", "GrandPrix", "Round", "Driver", "La
 MISSING = -1e9
 
 # Search grids of the two boosted-tree models.
-DEPTH_GRID = {"learning_rate": [0.05, 0.1], "max_depth": [4, 6], "max_iter": [200, 300],
-              "l2_regularization": [0.0, 0.001, 0.01]}
-CATEGORICAL_GRID = {"num_leaves": [31, 63], "min_child_samples": [20, 50], "colsample_bytree": [0.8, 1.0]}
+DEPTH_GRID = {"stepSize": [0.05, 0.1], "maxDepth": [4, 6], "subsamplingRate": [0.7, 1.0], "minInstancesPerNode": [1, 10, 30]}
+CATEGORICAL_GRID = {"maxDepth": [5, 6], "minInstancesPerNode": [20, 50], "featureSubsetStrategy": ["0.8", "all"]}
+#: Stop adding trees once the early-stopping rows gain less than this.
+TREES = {"maxIter": 200, "validationTol": 0.001, "stepSize": 0.1}
 
 
 def model_frame(features: DataFrame) -> DataFrame:
@@ -159,30 +160,27 @@ def _early_stop_flag(seed: int, fraction: float = 0.1):
     return (F.abs(F.xxhash64(F.lit(seed + 1), *LAP_KEY)) % 1000) < int(fraction * 1000)
 
 
-def _depth_pipeline(params: dict, seed: int) -> Pipeline:
+def _trees(inputs: list[str], params: dict, seed: int, bins: int) -> list:
+    assembler = VectorAssembler(inputCols=[f"_n_{c}" for c in NUMERIC] + inputs, outputCol="features", handleInvalid="keep")
+    return [assembler, GBTRegressor(featuresCol="features", labelCol="label", seed=seed, maxBins=bins,
+                                    validationIndicatorCol="_early_stop", **{**TREES, **params})]
+
+
+def _indexers() -> list[StringIndexer]:
+    return [StringIndexer(inputCol=c, outputCol=f"_{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc") for c in CATEGORICAL]
+
+
+def _depth_pipeline(params: dict, seed: int, bins: int) -> Pipeline:
     """Boosted trees over numerics and ordinal category codes used as plain numbers."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"_{c}_idx", handleInvalid="keep",
-                              stringOrderType="alphabetAsc") for c in CATEGORICAL]
-    assembler = VectorAssembler(inputCols=[f"_n_{c}" for c in NUMERIC] + [f"_{c}_idx" for c in CATEGORICAL],
-                                outputCol="features", handleInvalid="keep")
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", stepSize=params["learning_rate"],
-                       maxDepth=params["max_depth"], maxIter=params["max_iter"], seed=seed,
-                       validationIndicatorCol="_early_stop", maxBins=128)
-    return Pipeline(stages=[*indexers, assembler, gbt])
+    # An expression carries no column metadata, which would mark the codes as categories.
+    codes = ", ".join(f"_{c}_idx + 0.0D AS _{c}_code" for c in CATEGORICAL)
+    plain = SQLTransformer(statement=f"SELECT *, {codes} FROM __THIS__")
+    return Pipeline(stages=[*_indexers(), plain, *_trees([f"_{c}_code" for c in CATEGORICAL], params, seed, bins)])
 
 
-def _categorical_pipeline(params: dict, seed: int) -> Pipeline:
+def _categorical_pipeline(params: dict, seed: int, bins: int) -> Pipeline:
     """Boosted trees with the three text features declared categorical (nominal indices)."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"_{c}_idx", handleInvalid="keep",
-                              stringOrderType="alphabetAsc") for c in CATEGORICAL]
-    assembler = VectorAssembler(inputCols=[f"_n_{c}" for c in NUMERIC] + [f"_{c}_idx" for c in CATEGORICAL],
-                                outputCol="features", handleInvalid="keep")
-    depth = max(1, int(math.ceil(math.log2(params["num_leaves"] + 1))) - 1)
-    subset = "all" if params["colsample_bytree"] >= 1.0 else str(params["colsample_bytree"])
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxDepth=depth,
-                       minInstancesPerNode=params["min_child_samples"], featureSubsetStrategy=subset,
-                       maxIter=100, stepSize=0.1, seed=seed, validationIndicatorCol="_early_stop", maxBins=128)
-    return Pipeline(stages=[*indexers, assembler, gbt])
+    return Pipeline(stages=[*_indexers(), *_trees([f"_{c}_idx" for c in CATEGORICAL], params, seed, bins)])
 
 
 def _prepared(frame: DataFrame, seed: int) -> DataFrame:
@@ -212,32 +210,23 @@ SEARCH_SCHEMA = "setting string, mean_mae double, folds bigint, selected boolean
 
 def grid_search(frame: DataFrame, roles: DataFrame, kind: str = "depth", grid: dict | None = None,
                 seed: int = 42, n_splits: int = 3):
-    """Score every grid setting by its mean per-(race, fold) MAE; return (scores, best refitted model).
-
-    MLlib's boosted trees have no L2 leaf penalty, so settings that differ only
-    in it are fitted once and share a score.
-    """
+    """Score every grid setting by its mean per-(race, fold) MAE; return (scores, best refitted model)."""
     spark = frame.sparkSession
     grid = grid or (DEPTH_GRID if kind == "depth" else CATEGORICAL_GRID)
     build = _depth_pipeline if kind == "depth" else _categorical_pipeline
     tune = _prepared(with_roles(frame, roles).filter(F.col("role") == "tune"), seed).cache()
     folds = time_series_folds(tune, n_splits).cache()
-    rows, cache = [], {}
+    # A tree needs a bin for every category, the one for unknown values included.
+    bins = max(32, 1 + max(tune.agg(*[F.countDistinct(c) for c in CATEGORICAL]).first()))
+    rows = []
     for params in _grid(grid):
-        effective = tuple(sorted((k, v) for k, v in params.items() if k != "l2_regularization"))
-        if effective not in cache:
-            errors = _fold_errors(tune, folds, build(params, seed), n_splits)
-            if errors is None:
-                cache[effective] = (None, 0)
-            else:
-                agg = errors.agg(F.avg("mae").alias("m"), F.count(F.lit(1)).alias("c")).first()
-                cache[effective] = (agg.m, agg.c)
-        mae, count = cache[effective]
-        rows.append([",".join(f"{k}={v}" for k, v in params.items()), mae, count, params])
+        errors = _fold_errors(tune, folds, build(params, seed, bins), n_splits)
+        score = errors.agg(F.avg("mae"), F.count(F.lit(1))).first() if errors is not None else (None, 0)
+        rows.append([",".join(f"{k}={v}" for k, v in params.items()), *score, params])
     scored = [r for r in rows if r[1] is not None]
     best = min(scored, key=lambda r: r[1]) if scored else None
     table = spark.createDataFrame([(r[0], r[1], r[2], r is best) for r in rows], SEARCH_SCHEMA)
-    model = build(best[3], seed).fit(tune) if best is not None else None
+    model = build(best[3], seed, bins).fit(tune) if best is not None else None
     return table, model
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.special import f_sf, normal_two_sided_p
+from pitwall.session import ship_package
 
 ANOVA_SCHEMA = "term string, sum_sq double, df double, F double, p double"
 MIXED_SCHEMA = "term string, estimate double, std_err double, z double, p double"
@@ -190,6 +191,7 @@ def pace_trend(features: DataFrame, frac: float = 0.05, chunks: int = 16) -> Dat
     tricube weights. Targets are spread over ``chunks`` groups, each of which
     receives a copy of that summary table.
     """
+    ship_package(features.sparkSession)
     summary = (features.filter(F.col("y").isNotNull() & F.col("RacePct").isNotNull())
                .groupBy("RacePct").agg(F.count(F.lit(1)).cast("double").alias("_c"), F.sum("y").alias("_sy")))
     copies = summary.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)))) \

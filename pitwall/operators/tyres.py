@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import RACE, SLICKS
+from pitwall.session import ship_package
 
 HUBER_T = 1.345          # Huber tuning constant
 MAD_NORMAL = 0.67449     # median absolute deviation of a standard normal
@@ -86,15 +87,13 @@ SLOPE_SCHEMA = ("Season int, GrandPrix string, Driver string, Compound string, s
 
 def _fit_group(min_rows: int):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        n = len(pdf)
-        x = np.column_stack([np.ones(n), pdf["TyreLife"].to_numpy(float), pdf["RacePct"].to_numpy(float)])
-        y = pdf["y"].to_numpy(float)
-        rank = design_rank(x)
-        slope = float(huber_fit(x, y)[1]) if n >= min_rows else None
+        known = pdf.dropna(subset=["TyreLife", "RacePct", "y"])
+        x = np.column_stack([np.ones(len(known)), known["TyreLife"].to_numpy(float), known["RacePct"].to_numpy(float)])
+        slope = float(huber_fit(x, known["y"].to_numpy(float))[1]) if len(pdf) >= min_rows and len(known) else None
         first = pdf.iloc[0]
         return pd.DataFrame([{
             "Season": int(first["Season"]), "GrandPrix": first["GrandPrix"], "Driver": first["Driver"],
-            "Compound": first["Compound"], "slope": slope, "N": n, "rank_deficient": rank < 3,
+            "Compound": first["Compound"], "slope": slope, "N": len(pdf), "rank_deficient": design_rank(x) < 3,
         }])
     return fit
 
@@ -102,12 +101,13 @@ def _fit_group(min_rows: int):
 def degradation_slopes(features: DataFrame, min_rows: int = 8, max_stint_lap: int = 50) -> DataFrame:
     """Huber TyreLife slope of scaled pace per (race, driver, slick compound).
 
-    Uses laps with 2 <= stint_lap < ``max_stint_lap``; the slope is null for
-    groups of fewer than ``min_rows`` laps, which still report N.
+    Uses laps with 2 <= stint_lap < ``max_stint_lap``. N counts all of them;
+    the fit leaves out those with a null TyreLife. The slope is null for groups
+    of fewer than ``min_rows`` laps and for groups without any TyreLife.
     """
+    ship_package(features.sparkSession)
     laps = (features.filter(F.col("Compound").isin(SLICKS)
-                            & (F.col("stint_lap") >= 2) & (F.col("stint_lap") < max_stint_lap)
-                            & F.col("TyreLife").isNotNull() & F.col("y").isNotNull())
+                            & (F.col("stint_lap") >= 2) & (F.col("stint_lap") < max_stint_lap))
             .select("Season", "GrandPrix", "Driver", "Compound", "TyreLife", "RacePct", "y"))
     return laps.groupBy("Season", "GrandPrix", "Driver", "Compound").applyInPandas(
         _fit_group(min_rows), SLOPE_SCHEMA)

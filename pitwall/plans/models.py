@@ -8,6 +8,7 @@ from pitwall.operators import stats as st
 from pitwall.operators import tyres as ty
 from pitwall.operators.cleaning import long_stints as _long_stints
 from pitwall.plans.laps import FEATURES_CTE, load_scaled
+from pitwall.session import stored
 
 
 def _long_features(spark, data_dir):
@@ -38,12 +39,12 @@ def degradation_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_degradation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Race x compound median degradation slopes."""
-    return ty.track_degradation(ty.degradation_slopes(load_scaled(spark, data_dir)))
+    return ty.track_degradation(stored(degradation_slopes(spark, data_dir), "slopes"))
 
 
 def driver_degradation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Driver x compound median degradation slopes per season."""
-    return ty.driver_degradation(ty.degradation_slopes(load_scaled(spark, data_dir)))
+    return ty.driver_degradation(stored(degradation_slopes(spark, data_dir), "slopes"))
 
 
 def compound_anova(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,8 @@ from pyspark.sql import types as T
 from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, InputPartition,
                                     WriterCommitMessage)
 
+from pitwall.session import ship_package
+
 FORMAT = "feather"
 SUFFIX = ".feather"
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -208,6 +210,7 @@ class FeatherDataSource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    ship_package(spark)
     spark.dataSource.register(FeatherDataSource)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitwall.session import ship_package
 from pitwall.sources.schemas import TABLE_SCHEMAS
 
 
@@ -75,6 +76,7 @@ def check_file_schemas(spark: SparkSession, path: str, expected: T.StructType) -
     File names come from a ``binaryFile`` listing that never reads file content;
     footers are then read by the executors, one batch of files per task.
     """
+    ship_package(spark)
     listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
                .option("recursiveFileLookup", "true").load(path).select("path"))
     return listing.mapInPandas(_footer_matches(expected), FILE_CHECK_SCHEMA)

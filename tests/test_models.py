@@ -60,16 +60,16 @@ def test_degradation_slopes_match_numpy(features):
     got = ty.degradation_slopes(features).toPandas()
     pdf = features.select("Season", "GrandPrix", "Driver", "Compound", "stint_lap", "TyreLife",
                           "RacePct", "y").toPandas()
-    pdf = pdf[pdf.Compound.isin(["SOFT", "MEDIUM", "HARD"]) & (pdf.stint_lap >= 2) & (pdf.stint_lap < 50)
-              & pdf.TyreLife.notna()]
+    pdf = pdf[pdf.Compound.isin(["SOFT", "MEDIUM", "HARD"]) & (pdf.stint_lap >= 2) & (pdf.stint_lap < 50)]
     assert len(got) == pdf.groupby(["Season", "GrandPrix", "Driver", "Compound"]).ngroups > 0
     for key, g in pdf.groupby(["Season", "GrandPrix", "Driver", "Compound"]):
         row = got[(got.Season == key[0]) & (got.GrandPrix == key[1]) & (got.Driver == key[2])
                   & (got.Compound == key[3])].iloc[0]
         assert row.N == len(g)
+        many, g = len(g), g.dropna(subset=["TyreLife"])
         x = np.column_stack([np.ones(len(g)), g.TyreLife.astype(float), g.RacePct])
         assert bool(row.rank_deficient) == (np.linalg.matrix_rank(x) < 3)
-        if len(g) < 8:
+        if many < 8:
             assert pd.isna(row.slope)
         else:
             assert row.slope == pytest.approx(ty.huber_fit(x, g.y.to_numpy())[1], abs=1e-9)
@@ -193,3 +193,13 @@ def test_degradation_tables_match_pandas(features):
         meds = [m for m in meds if pd.notna(m)]
         avg = g.season_avg.iloc[0]
         assert (not meds and pd.isna(avg)) or avg == pytest.approx(np.mean(meds), abs=1e-12)
+
+
+def test_degradation_counts_laps_without_tyre_age(spark):
+    rows = [(2024, "A", "AAA", "SOFT", i + 2, None if i == 3 else i + 2, i / 20, 0.5 + i / 100) for i in range(10)]
+    rows += [(2024, "A", "BBB", "SOFT", i + 2, None, i / 20, 0.5) for i in range(9)]
+    laps = spark.createDataFrame(rows, "Season int, GrandPrix string, Driver string, Compound string, stint_lap int, "
+                                       "TyreLife int, RacePct double, y double")
+    got = {r.Driver: r for r in ty.degradation_slopes(laps).collect()}
+    assert got["AAA"].N == 10 and got["AAA"].slope is not None
+    assert got["BBB"].N == 9 and got["BBB"].slope is None and got["BBB"].rank_deficient

@@ -81,11 +81,11 @@ def test_sequences_scaling_and_split(spark, frame_roles):
 
 def test_models_run_on_small_grids(spark, frame_roles):
     frame, roles = frame_roles
-    small_depth = {"learning_rate": [0.1], "max_depth": [3], "max_iter": [5], "l2_regularization": [0.0, 0.01]}
+    small_depth = {"maxDepth": [2, 3], "maxIter": [5]}
     table, depth_model = pr.grid_search(frame, roles, "depth", small_depth)
     rows = table.collect()
     assert len(rows) == 2 and rows[0].mean_mae == rows[1].mean_mae and rows[0].folds > 0
-    small_cat = {"num_leaves": [7], "min_child_samples": [20], "colsample_bytree": [1.0]}
+    small_cat = {"maxDepth": [3], "maxIter": [5]}
     _, cat_model = pr.grid_search(frame, roles, "categorical", small_cat)
     scores = {r.model: r.mae for r in pr.holdout_scores(frame, roles, depth_model, cat_model).collect()}
     assert set(scores) == {"gbt_depth", "gbt_categorical", "blend", "previous_lap"}
