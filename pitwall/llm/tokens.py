@@ -31,7 +31,7 @@ MODEL_FILE = "word_bpe_49k.json"
 BLOCK = 128
 PERCENTILE = 90
 SEGMENT_IDS = 1 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 
 def pack(ids: np.ndarray) -> bytes:
@@ -67,6 +67,7 @@ def unpack(segment: bytes, first: int = 0, last: int | None = None) -> np.ndarra
     """Ids ``first:last`` of a segment; only the blocks that hold them are read."""
     size, blocks = (int(x) for x in np.frombuffer(segment, "<u4", 2))
     last = size if last is None else min(last, size)
+    first = min(first, last)
     least = np.frombuffer(segment, "<u4", blocks, 8)
     width = np.frombuffer(segment, np.uint8, blocks, 8 + 4 * blocks)
     exceptions = np.frombuffer(segment, np.uint8, blocks, 8 + 5 * blocks).astype(np.int64)
