@@ -217,10 +217,11 @@ def grid_search(frame: DataFrame, roles: DataFrame, kind: str = "depth", grid: d
     tune = _prepared(with_roles(frame, roles).filter(F.col("role") == "tune"), seed).cache()
     folds = time_series_folds(tune, n_splits).cache()
     # A tree needs a bin for every category, the one for unknown values included.
-    bins = max(32, 1 + max(tune.agg(*[F.countDistinct(c) for c in CATEGORICAL]).first()))
+    count, *categories = tune.agg(F.count(F.lit(1)), *[F.countDistinct(c) for c in CATEGORICAL]).first()
+    bins = max(32, 1 + max(categories))
     rows = []
     for params in _grid(grid):
-        errors = _fold_errors(tune, folds, build(params, seed, bins), n_splits)
+        errors = _fold_errors(tune, folds, build(params, seed, bins), n_splits) if count else None
         score = errors.agg(F.avg("mae"), F.count(F.lit(1))).first() if errors is not None else (None, 0)
         rows.append([",".join(f"{k}={v}" for k, v in params.items()), *score, params])
     scored = [r for r in rows if r[1] is not None]
