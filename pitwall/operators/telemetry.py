@@ -19,6 +19,7 @@ from pitwall.functions.columns import RACE, RACE_DRIVER, w
 STYLE_MEASURES = ["MeanBrake", "MeanThrottle", "AvgGear", "CornerExitSpd"]
 CHANNELS = ["Speed", "Throttle", "Brake", "nGear"]
 DEFAULT_BUCKET_MICROS = 60_000_000
+SAMPLE_KEY = ["event_id", "Driver", "_bucket"]
 
 
 def regular_drivers(laps: DataFrame, min_races: int = 15) -> DataFrame:
@@ -49,31 +50,37 @@ def fastest_laps(laps: DataFrame) -> DataFrame:
             .withColumn("_rn", F.row_number().over(order)).filter(F.col("_rn") == 1).drop("_rn"))
 
 
-def clean_samples(telemetry: DataFrame) -> DataFrame:
-    """Samples with every channel present; exact repeats collapse before any shuffle."""
-    return telemetry.dropna(subset=CHANNELS).dropDuplicates()
-
-
-def lap_telemetry(laps: DataFrame, samples: DataFrame,
-                  bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
-    """Samples recorded while each lap was driven: LapStartTime <= SessionTime <= Time.
-
-    ``samples`` should already be cleaned (``clean_samples``). A sample on a
-    shared boundary belongs to both laps; laps without an end time match nothing.
-    """
+def _samples_in_laps(laps: DataFrame, samples: DataFrame, bucket_micros: int) -> DataFrame:
+    """Bucketed samples with the lap whose interval holds them."""
     b = F.lit(bucket_micros)
     intervals = (laps.filter(F.col("Time").isNotNull() & F.col("LapStartTime").isNotNull()
                              & (F.col("Time") >= F.col("LapStartTime")))
                  .select("event_id", "Season", "GrandPrix", "Driver", "LapNumber", "LapStartTime", "Time")
                  .withColumn("_bucket", F.explode(F.sequence(F.floor(F.col("LapStartTime") / b),
                                                              F.floor(F.col("Time") / b)))))
-    tagged = samples.withColumn("_bucket", F.floor(F.col("SessionTime") / b))
-    joined = tagged.join(intervals, ["event_id", "Driver", "_bucket"])
+    joined = samples.join(intervals, SAMPLE_KEY)
     inside = (F.col("SessionTime") >= F.col("LapStartTime")) & (F.col("SessionTime") <= F.col("Time"))
     return joined.filter(inside).select("event_id", "Season", "GrandPrix", "Driver", "LapNumber",
                                         "SessionTime", *CHANNELS)
 
 
+def _bucketed(telemetry: DataFrame, bucket_micros: int) -> DataFrame:
+    """Samples with every channel present, and the time bucket they fall into."""
+    return telemetry.dropna(subset=CHANNELS).withColumn("_bucket", F.floor(F.col("SessionTime") / F.lit(bucket_micros)))
+
+
+def lap_telemetry(laps: DataFrame, telemetry: DataFrame,
+                  bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
+    """Distinct samples recorded while each lap was driven: LapStartTime <= SessionTime <= Time.
+
+    Samples with a missing channel are left out. A sample on a shared boundary
+    belongs to both laps; laps without an end time match nothing. Samples are
+    shuffled once, by the join key: repeats share it, so they meet there too.
+    """
+    samples = _bucketed(telemetry, bucket_micros).repartition(*SAMPLE_KEY).dropDuplicates()
+    return _samples_in_laps(laps, samples, bucket_micros)
+
+
 def summarise_lap_samples(lap_samples: DataFrame, laps: DataFrame) -> DataFrame:
     """Four style measures per lap; every distinct sample weighs once."""
     per_lap = lap_samples.groupBy("event_id", "Driver", "LapNumber").agg(
@@ -88,9 +95,12 @@ def summarise_lap_samples(lap_samples: DataFrame, laps: DataFrame) -> DataFrame:
 
 def best_lap_telemetry(ingested: DataFrame, telemetry: DataFrame, min_races: int = 15,
                        bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
-    """Style measures of each regular driver's fastest lap in each complete race."""
+    """Style measures of each regular driver's fastest lap in each complete race.
+
+    Repeated samples are removed after the few wanted laps have picked theirs.
+    """
     best = fastest_laps(complete_races(regular_drivers(ingested, min_races), min_races))
-    samples = lap_telemetry(best, clean_samples(telemetry), bucket_micros)
+    samples = _samples_in_laps(best, _bucketed(telemetry, bucket_micros), bucket_micros).dropDuplicates()
     return summarise_lap_samples(samples, best)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.operators import cleaning as cl
@@ -45,12 +47,18 @@ def load_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
-def season_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate lap files, ingest every season and store it partitioned by Season."""
-    store = scratch_path(spark, "season_store")
-    report = run_season_ingest(spark, table_path(data_dir, "lap_times"),
-                               table_path(data_dir, "race_calendar"), store)
-    return report["store"]
+def season_ingest(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Validate lap files, ingest every season and store it partitioned by Season.
+
+    Rejected files, events without laps and rows per season are written to a new
+    folder under ``<store>-reports`` on each run.
+    """
+    path = store_path or scratch_path(spark, "season_store")
+    result = run_season_ingest(spark, table_path(data_dir, "lap_times"), table_path(data_dir, "race_calendar"), path)
+    run = f"{path}-reports/{uuid.uuid4().hex[:12]}"
+    for name in ("rejected_files", "events_without_laps", "season_counts"):
+        result[name].write.parquet(f"{run}/{name}")
+    return result["store"]
 
 
 def annotated_laps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,49 +171,50 @@ def lap_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return persist_partitioned(load_features(spark, data_dir), scratch_path(spark, "lap_features"))
 
 
-def _feature_slice(spark, data_dir, *cols):
-    return load_features(spark, data_dir).select(*ft.LAP_KEY, *cols)
+def _load_by_race(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cl.partition_by_race(load_clean(spark, data_dir))
 
 
 def scaled_lap_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean lap time scaled to 0..1 within its race."""
-    return _feature_slice(spark, data_dir, "y")
+    return load_scaled(spark, data_dir).select(*ft.LAP_KEY, "y")
 
 
 def gap_to_best(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds slower than the driver's best clean lap of the race."""
-    return _feature_slice(spark, data_dir, "GapToBest_s")
+    return ft.gap_to_best(_load_by_race(spark, data_dir)).select(*ft.LAP_KEY, "GapToBest_s")
 
 
 def recent_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean scaled pace of the driver's three preceding clean laps."""
-    return _feature_slice(spark, data_dir, "LastRacePace")
+    narrow = load_scaled(spark, data_dir).select(*ft.LAP_KEY, "Season", "GrandPrix", "Round", "y")
+    return ft.recent_pace(narrow).select(*ft.LAP_KEY, "LastRacePace")
 
 
 def dirty_air(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap to the car ahead at each sector line, and the traffic flag."""
-    return _feature_slice(spark, data_dir, "GapAhead_S1", "GapAhead_S2", "GapAhead_S3", "DirtyAir")
+    return ft.dirty_air(_load_by_race(spark, data_dir)).select(*ft.LAP_KEY, "GapAhead_S1", "GapAhead_S2", "GapAhead_S3", "DirtyAir")
 
 
 def prev_lap_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change from the driver's previous clean lap in the race."""
-    return _feature_slice(spark, data_dir, "PrevLapDT")
+    return ft.prev_lap_delta(_load_by_race(spark, data_dir)).select(*ft.LAP_KEY, "PrevLapDT")
 
 
 def pack_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cars in traffic at the third sector line on each lap number."""
-    return _feature_slice(spark, data_dir, "PackCount_S3")
+    return ft.pack_count(ft.dirty_air(_load_by_race(spark, data_dir))).select(*ft.LAP_KEY, "PackCount_S3")
 
 
 def gap_to_leader(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fastest clean time on each lap number, and each lap's gap to it."""
-    return _feature_slice(spark, data_dir, "LeadLapTime", "GapToLeader")
+    return ft.gap_to_leader(_load_by_race(spark, data_dir)).select(*ft.LAP_KEY, "LeadLapTime", "GapToLeader")
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Previous clean laps' time, tyre age and traffic flag."""
-    return _feature_slice(spark, data_dir, "LapTime_lag1", "LapTime_lag2", "LapTime_lag3",
-                          "TyreLife_lag1", "DirtyAir_lag1")
+    laps = ft.lag_features(ft.dirty_air(_load_by_race(spark, data_dir)))
+    return laps.select(*ft.LAP_KEY, "LapTime_lag1", "LapTime_lag2", "LapTime_lag3", "TyreLife_lag1", "DirtyAir_lag1")
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -31,7 +31,7 @@ def fastest_laps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lap_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lap's telemetry samples."""
-    return tm.lap_telemetry(load_ingested(spark, data_dir), tm.clean_samples(_telemetry(spark, data_dir)))
+    return tm.lap_telemetry(load_ingested(spark, data_dir), _telemetry(spark, data_dir))
 
 
 def load_best_lap_telemetry(spark: SparkSession, data_dir: str, min_races: int = 15) -> DataFrame:

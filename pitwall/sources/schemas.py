@@ -62,6 +62,9 @@ TABLE_SCHEMAS = {
     "lap_times": LAP_SCHEMA,
     "race_calendar": CALENDAR_SCHEMA,
     "car_telemetry": TELEMETRY_SCHEMA,
+    "season_laps": LAP_SCHEMA,
+    "season_calendar": CALENDAR_SCHEMA,
+    "season_telemetry": TELEMETRY_SCHEMA,
 }
 
 _LAP_TYPES = dict(LAP_FIELDS)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import micros_to_seconds
-from pitwall.session import write_partitioned
+from pitwall.session import stored, write_partitioned
 from pitwall.sources.schemas import CALENDAR_SCHEMA, INGESTED_COLUMNS, INGESTED_SCHEMA, LAP_SCHEMA
 from pitwall.sources.tables import accepted_files, check_file_schemas
 
@@ -57,6 +57,17 @@ def read_season_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(INGESTED_SCHEMA).parquet(path).select(*INGESTED_COLUMNS)
 
 
+def refresh_season(laps: DataFrame, calendar: DataFrame, store_path: str, year: int) -> DataFrame:
+    """Put the laps of one season in place of those the store holds for it; return that season as stored.
+
+    Only the folder of that season is written. A season that has no laps any more
+    ends up empty, which a dynamic partition overwrite would leave as it was.
+    """
+    season = stored(ingest_laps(laps, calendar.filter(F.col("Season") == year)), f"season-{year}")
+    season.drop("Season").write.mode("overwrite").parquet(f"{store_path}/Season={year}")
+    return read_season_store(laps.sparkSession, store_path).filter(F.col("Season") == year)
+
+
 def run_season_ingest(spark: SparkSession, lap_path: str, calendar_path: str, store_path: str) -> dict:
     """Validate lap files, ingest them, write the season store and report.
 

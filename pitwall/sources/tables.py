@@ -22,6 +22,11 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def table_glob(data_dir: str, name: str) -> str:
+    """Pattern that matches this one table: file streams take a single file only by a pattern."""
+    return os.path.join(data_dir, f"{{{name}}}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table of ``data_dir`` with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))

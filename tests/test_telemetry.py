@@ -43,7 +43,7 @@ def test_style_chain_matches_sql(spark, small_dir, min_races):
 def test_bucket_width_does_not_change_result(spark, tiny_dir):
     from pitwall.operators import telemetry as tm
     laps = plan.load_ingested(spark, tiny_dir)
-    samples = tm.clean_samples(plan._telemetry(spark, tiny_dir))
+    samples = plan._telemetry(spark, tiny_dir)
     a = tm.lap_telemetry(laps, samples, bucket_micros=60_000_000)
     b = tm.lap_telemetry(laps, samples, bucket_micros=7_000_000)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
