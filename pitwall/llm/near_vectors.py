@@ -13,6 +13,8 @@ from pitwall.session import ship_package, stored
 
 #: Vectors in one shard's graph; audited queries per shard and the share of their links that must be found.
 SHARD_ROWS, AUDITED, RECALL = 1 << 16, 256, 1.0
+#: Shards whose vectors query a graph in one task; more of them save building graphs again and take more memory.
+ASKING_SHARDS = 2
 FIRST_BEAM, QUERIES = 32, 256
 #: Single-precision products this much below the limit are checked in double precision.
 ROUNDING = 1e-4
@@ -48,13 +50,15 @@ def _shard(least: float):
         vectors /= np.abs(vectors).max(axis=1, keepdims=True)
         vectors /= np.sqrt((vectors ** 2).sum(axis=1, keepdims=True))
         single = vectors.astype(np.float32)
-        members = np.flatnonzero(table["member"].to_numpy())
+        members, asking = np.flatnonzero(table["member"].to_numpy()), np.flatnonzero(table["asks"].to_numpy())
+        if not len(members) or not len(asking):
+            return pa.table({"id": table["id"], "n_links": np.zeros(table.num_rows, np.int64), "root": table["id"]})
         graph = SmallWorld(single[members])
-        beam = audited_beam(graph, single, least)
+        beam = audited_beam(graph, single[asking], least)
         links, left, right = np.zeros(table.num_rows, np.int64), [], []
-        for start in range(0, len(single), QUERIES):
-            query, found = graph.within(single[start:start + QUERIES], least - ROUNDING, beam)
-            query, found = query + start, members[found]
+        for start in range(0, len(asking), QUERIES):
+            query, found = graph.within(single[asking[start:start + QUERIES]], least - ROUNDING, beam)
+            query, found = asking[start + query], members[found]
             exact = np.concatenate([np.einsum("cd,cd->c", vectors[query[i:i + 65536]], vectors[found[i:i + 65536]])
                                     for i in range(0, len(query) + 1, 65536)]) >= least
             exact &= query != found
@@ -86,11 +90,18 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     usable = rows.where(F.col("id").isNotNull() & F.col("label").isNotNull() & F.forall("vector", finite) & F.exists("vector", lambda x: x != 0))
     usable = usable.withColumn("length", F.size("vector"))
     shards = usable.groupBy("label", "length").agg(F.ceil(F.count("*") / shard_rows).cast("int").alias("shards"))
+    # A task holds one shard's graph and the vectors of a few shards that query it, never a whole label.
+    own, block = F.col("own"), F.floor(F.col("own") / ASKING_SHARDS)
+    last = F.col("shards") - 1
+    role = lambda shard, asking, asks: F.struct(shard.cast("long").alias("shard"), asking.cast("long").alias("asking"), asks.alias("asks"))
+    asks = F.transform(F.sequence(F.lit(0), last), lambda shard: role(shard, block, F.lit(True)))
+    answers = F.transform(F.filter(F.sequence(F.lit(0), F.floor(last / ASKING_SHARDS).cast("int")), lambda other: other != block),
+                          lambda other: role(own, other, F.lit(False)))
     asked = (usable.join(shards, ["label", "length"]).withColumn("own", F.pmod(F.xxhash64("id"), F.col("shards")).cast("int"))
-             .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-             .select("label", "length", "shard", "id", "vector", (F.col("own") == F.col("shard")).alias("member")))
+             .select("label", "length", "id", "vector", "own", F.explode(F.concat(asks, answers)).alias("role"))
+             .select("label", "length", "role.*", "id", "vector", (own == F.col("role.shard")).alias("member")))
     kind = rows.schema["id"].dataType.simpleString()
-    found = stored(asked.groupBy("label", "length", "shard").applyInArrow(_shard(least), f"id {kind}, n_links long, root {kind}"), "vector-links")
+    found = stored(asked.groupBy("label", "length", "shard", "asking").applyInArrow(_shard(least), f"id {kind}, n_links long, root {kind}"), "vector-links")
     counts = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     groups = connected_components(found, "id", "root").withColumnRenamed("node", "id")
     return (rows.select("id").join(counts, "id", "left").join(groups, "id", "left")

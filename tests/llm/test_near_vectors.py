@@ -30,3 +30,9 @@ def test_links_equal_brute_force(spark):
 
 def test_no_vectors(spark):
     assert near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_shards_without_vectors(spark):
+    rows = [(i // 2, [1.0, i % 3 / 100], 1, "x") for i in range(12)]
+    got = near_vectors(spark.createDataFrame(rows, SCHEMA), shard_rows=2).collect()
+    assert len(got) == 12 and {(r.n_links, r.component_id) for r in got} == {(22, 0)}
