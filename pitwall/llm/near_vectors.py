@@ -20,14 +20,29 @@ FIRST_BEAM, QUERIES = 32, 256
 ROUNDING = 1e-4
 
 
-def audited_beam(graph: SmallWorld, queries: np.ndarray, least: float) -> int:
-    """The first doubled beam at which the graph finds the links that a full comparison finds."""
+def audited_beam(graph: SmallWorld, queries: np.ndarray, least: float) -> int | None:
+    """The first doubled beam at which the graph finds the links that a full comparison finds.
+
+    None if there is none before a search, whose work grows with the square of
+    its beam, takes longer than comparing a query with every vector.
+    """
     some = queries[np.unique(np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int))]
-    true = int((some @ graph.vectors.T >= least + ROUNDING).sum())
+    true = some @ graph.vectors.T >= least + ROUNDING
     beam = FIRST_BEAM
-    while beam < len(graph.vectors) and len(graph.within(some, least - ROUNDING, beam)[0]) < RECALL * true:
+    while True:
+        missed = true.copy()
+        missed[graph.within(some, least - ROUNDING, beam)] = False
+        if missed.sum() <= (1 - RECALL) * true.sum():
+            return beam
         beam *= 2
-    return beam
+        if beam * beam > len(graph.vectors):
+            return None
+
+
+def distinct_rows(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first row of each distinct vector, and for every row the place of its vector among them."""
+    whole = np.ascontiguousarray(vectors).view(f"V{vectors.shape[1] * vectors.itemsize}").reshape(-1)
+    return np.unique(whole, return_index=True, return_inverse=True)[1:]
 
 
 def roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -49,26 +64,42 @@ def _shard(least: float):
         vectors = table["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(float).reshape(table.num_rows, -1)
         vectors /= np.abs(vectors).max(axis=1, keepdims=True)
         vectors /= np.sqrt((vectors ** 2).sum(axis=1, keepdims=True))
-        single = vectors.astype(np.float32)
-        members, asking = np.flatnonzero(table["member"].to_numpy()), np.flatnonzero(table["asks"].to_numpy())
-        if not len(members) or not len(asking):
+        vectors += 0.0  # -0.0 becomes 0.0, so that equal vectors have equal bytes.
+        member, asks = table["member"].to_numpy(), table["asks"].to_numpy()
+        if not member.any() or not asks.any():
             return pa.table({"id": table["id"], "n_links": np.zeros(table.num_rows, np.int64), "root": table["id"]})
+        # Copies would fill each other's links in the graph, so each vector is in it once and counts as often as it occurs.
+        first, place = distinct_rows(vectors)
+        vectors = vectors[first]
+        copies = np.bincount(place[member], minlength=len(first))
+        single = vectors.astype(np.float32)
+        members, asking = np.flatnonzero(copies), np.unique(place[asks])
         graph = SmallWorld(single[members])
         beam = audited_beam(graph, single[asking], least)
-        links, left, right = np.zeros(table.num_rows, np.int64), [], []
+        links, itself, left, right = np.zeros(len(first), np.int64), np.zeros(len(first), bool), [], []
         for start in range(0, len(asking), QUERIES):
-            query, found = graph.within(single[asking[start:start + QUERIES]], least - ROUNDING, beam)
-            query, found = asking[start + query], members[found]
+            some = asking[start:start + QUERIES]
+            query, found = (graph.within(single[some], least - ROUNDING, beam) if beam else
+                            np.nonzero(single[some] @ graph.vectors.T >= least - ROUNDING))
+            query, found = some[query], members[found]
+            other = query != found
+            query, found = np.concatenate([query[other], some]), np.concatenate([found[other], some])
             exact = np.concatenate([np.einsum("cd,cd->c", vectors[query[i:i + 65536]], vectors[found[i:i + 65536]])
-                                    for i in range(0, len(query) + 1, 65536)]) >= least
-            exact &= query != found
-            np.add.at(links, query[exact], 1)
+                                    for i in range(0, len(query), 65536)]) >= least
+            query, found = query[exact], found[exact]
+            np.add.at(links, query, copies[found])
+            itself[query[query == found]] = True
             # A spanning forest of the links is enough to know the components.
-            own = np.unique(np.concatenate([query[exact], found[exact]]))
-            top = own[roots(len(own), np.searchsorted(own, query[exact]), np.searchsorted(own, found[exact]))]
+            own = np.unique(np.concatenate([query, found]))
+            top = own[roots(len(own), np.searchsorted(own, query), np.searchsorted(own, found))]
             left.append(own)
             right.append(top)
-        top = roots(len(single), np.concatenate(left), np.concatenate(right))
+        left, right = np.concatenate(left), np.concatenate(right)
+        linked = np.zeros(len(first), bool)
+        linked[left] = True
+        top = np.where(linked[place], first[roots(len(first), left, right)][place], np.arange(len(place)))
+        # A row has no link to itself, only to its copies.
+        links = np.where(asks, links[place] - (member & itself[place]), 0)
         return pa.table({"id": table["id"], "n_links": links, "root": table["id"].take(pa.array(top))})
     return group
 
