@@ -21,12 +21,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.words import SPACES, Alphabet, Block, fitting_starts, window_hashes, word_blocks
+from pitwall.llm.words import SPACES, Alphabet, Block, fitting_starts, mix, window_hashes, word_blocks
 from pitwall.session import ship_package
 
 WORDS = Alphabet.of(SPACES, fold_case=False)
-#: Bytes of a phrase hash that travel, after the leading bits that its block already tells.
-SENT_BYTES = 7
+#: Bytes of a phrase's two hashes that travel, after the leading bits that its block already tells. Together they are
+#: 72 bits or more: among 5 billion phrases, well under one pair of different ones is expected to look equal.
+SENT_BYTES, SENT_CHECK_BYTES = 7, 2
 
 
 def _in_order(table: pa.Table) -> pa.Table:
@@ -34,20 +35,34 @@ def _in_order(table: pa.Table) -> pa.Table:
     return table.take(pc.sort_indices(table, [("id", "ascending"), ("text", "ascending")])).combine_chunks()
 
 
-def _phrases(table: pa.Table, width: int) -> tuple[list[Block], list[np.ndarray], np.ndarray]:
-    """Word blocks of a group, which of their words start a phrase, and all phrase hashes in text order."""
+def _phrases(table: pa.Table, width: int) -> tuple[list[Block], list[np.ndarray], np.ndarray, np.ndarray]:
+    """Word blocks of a group, which of their words start a phrase, and both hashes of all phrases in text order."""
     text = table["text"].combine_chunks() if table.num_rows else pa.array([], pa.string())
     blocks = list(word_blocks(text, WORDS))
     starts = [fitting_starts(b.rows, width) for b in blocks]
-    hashes = [window_hashes(b.hashes, width)[s[:max(0, len(s) - width + 1)]] for b, s in zip(blocks, starts, strict=True)]
-    return blocks, starts, np.concatenate([np.zeros(0, np.uint64), *hashes])
+    fits = [s[:max(0, len(s) - width + 1)] for s in starts]
+    hashes = [window_hashes(b.hashes, width)[f] for b, f in zip(blocks, fits, strict=True)]
+    checks = [(window_hashes(mix(b.hashes), width)[f] >> np.uint64(64 - 8 * SENT_CHECK_BYTES)).astype(np.uint16) for b, f in zip(blocks, fits, strict=True)]
+    return blocks, starts, np.concatenate([np.zeros(0, np.uint64), *hashes]), np.concatenate([np.zeros(0, np.uint16), *checks])
+
+
+def _sorted(hashes: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of phrases by both hashes, and where in that order a new phrase begins."""
+    order = np.lexsort((checks, hashes))
+    hashes, checks = hashes[order], checks[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (checks[1:] != checks[:-1])
+    return order, new
 
 
 def _send(width: int, bits: int):
     def group(table: pa.Table) -> pa.Table:
-        phrases = np.unique(_phrases(_in_order(table), width)[2])
+        phrases, checks = _phrases(_in_order(table), width)[2:]
+        order, new = _sorted(phrases, checks)
+        phrases, checks = phrases[order[new]], checks[order[new]]
         bounds = np.searchsorted(phrases >> np.uint64(64 - bits), np.arange((1 << bits) + 1)) if bits else np.array([0, len(phrases)])
         rest = (phrases << np.uint64(bits)).astype(">u8").view(np.uint8).reshape(-1, 8)[:, :SENT_BYTES]
+        rest = np.concatenate([rest, checks.astype(">u2").view(np.uint8).reshape(-1, SENT_CHECK_BYTES)], axis=1)
         filled = np.flatnonzero(np.diff(bounds))
         return pa.table({"part": pa.array(np.full(len(filled), table["part"][0].as_py()), pa.int64()),
                          "block": pa.array(filled, pa.int64()),
@@ -57,14 +72,15 @@ def _send(width: int, bits: int):
 
 def _look_up(table: pa.Table) -> pa.Table:
     """One reference block: which phrases of each group does another group have too?"""
-    sent = [np.frombuffer(x.as_py(), np.uint8).reshape(-1, SENT_BYTES) for x in table["phrases"]]
+    sent = [np.frombuffer(x.as_py(), np.uint8).reshape(-1, SENT_BYTES + SENT_CHECK_BYTES) for x in table["phrases"]]
     counts = [len(x) for x in sent]
     wide = np.zeros((sum(counts), 8), np.uint8)
-    wide[:, :SENT_BYTES] = np.concatenate(sent)
-    values = wide.view(">u8").reshape(-1).astype(np.uint64)
-    order = np.argsort(values)
-    equal = values[order[1:]] == values[order[:-1]]
-    found = np.zeros(len(values), bool)
+    sent = np.concatenate(sent)
+    wide[:, :SENT_BYTES] = sent[:, :SENT_BYTES]
+    checks = np.ascontiguousarray(sent[:, SENT_BYTES:]).view(">u2").reshape(-1).astype(np.uint16)
+    order, new = _sorted(wide.view(">u8").reshape(-1).astype(np.uint64), checks)
+    equal = ~new[1:]
+    found = np.zeros(len(order), bool)
     found[order[1:][equal]] = True
     found[order[:-1][equal]] = True
     parts = np.split(found, np.cumsum(counts)[:-1])
@@ -81,8 +97,11 @@ def factors(repeated: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
 def _cut(width: int):
     def group(texts: pa.Table, answers: pa.Table) -> pa.Table:
         texts = _in_order(texts)
-        blocks, starts, phrases = _phrases(texts, width)
-        _, place, count = np.unique(phrases, return_inverse=True, return_counts=True)
+        blocks, starts, phrases, checks = _phrases(texts, width)
+        order, new = _sorted(phrases, checks)
+        place = np.empty(len(order), np.int64)
+        place[order] = np.cumsum(new) - 1
+        count = np.bincount(place)
         elsewhere = [np.zeros(0, bool)]
         for i in np.argsort(answers["block"].to_numpy()):
             bits = np.frombuffer(answers["found"][int(i)].as_py(), np.uint8)

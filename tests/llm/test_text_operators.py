@@ -76,6 +76,21 @@ def test_repeats_equal_brute_force(odd_documents, width):
     assert sorted(got) == sorted(want)
 
 
+def test_phrases_with_nearly_equal_hashes_are_not_repeats(monkeypatch):
+    # Invented word hashes that differ in one low bit after they are mixed.
+    undo, half = np.uint64(pow(0xD6E8FEB86659FD93, -1, 1 << 64)), np.uint64(32)
+    words = np.array([0x123456789ABCDEF0, 0x123456789ABCDEF1], np.uint64)
+    for _ in range(2):
+        words = (words ^ (words >> half)) * undo
+    words = words ^ (words >> half)
+    assert repeats.window_hashes(words, 1).tolist() == [0x123456789ABCDEF0, 0x123456789ABCDEF1]
+    none = np.zeros(1, np.int64)
+    monkeypatch.setattr(repeats, "word_blocks", lambda text, _: [repeats.Block(0, np.array([0, 1]), none, none, words[[int(text[0].as_py())]], none)])
+    sent = [repeats._send(1, 3)(repeats.pa.table({"id": [i], "text": [str(i)], "part": [i]})) for i in (0, 1)]
+    assert repeats._look_up(repeats.pa.concat_tables(sent))["found"].to_pylist() == [b"\0", b"\0"]
+    assert repeats._look_up(repeats.pa.concat_tables(sent[:1] * 2))["found"].to_pylist() == [b"\x80", b"\x80"]
+
+
 def test_pieces_equal_the_library_and_spans_cover_the_text(odd_documents):
     library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(FOLDER, pieces.MODEL_FILE))
     texts = dict(rows_of(odd_documents))
