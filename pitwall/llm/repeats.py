@@ -1,11 +1,10 @@
-"""Repeated passages: documents factored against an index of all phrases of the corpus.
+"""Repeated passages: every phrase of a document is looked up among all phrases of the corpus.
 
-The corpus itself is the reference. Its phrases (runs of ``width`` words) are
-indexed in blocks by hash range. Every document is parsed from left to right
-against all blocks: a factor is the longest stretch in which each phrase also
-starts somewhere else. A phrase that crosses from one source passage into the
-next is looked up like any other, so no repeat is lost at a factor's boundary
-and none is claimed that no single passage holds.
+Phrases (runs of ``width`` words) are indexed in blocks by hash range. Each one
+that also starts somewhere else is marked, and neighbouring marks are merged into
+stretches. Documents are not parsed into longest matches: a phrase that crosses
+from one match into the next would be lost there, while here it is looked up like
+any other.
 
 A document cannot visit every reference block in person. Documents are dealt into
 groups; a group sends each block the distinct phrase hashes in its range and gets
@@ -88,8 +87,8 @@ def _look_up(table: pa.Table) -> pa.Table:
                      "found": pa.array([np.packbits(x).tobytes() for x in parts], pa.binary())})
 
 
-def factors(repeated: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """First word and end of every factor, from a mark at each word that starts a repeated phrase."""
+def stretches(repeated: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and end of every repeated stretch, from a mark at each word that starts a repeated phrase."""
     change = np.flatnonzero(np.diff(np.concatenate([[False], repeated, [False]]).astype(np.int8)))
     return change[::2], change[1::2] + width - 1
 
@@ -113,7 +112,7 @@ def _cut(width: int):
             size = int(start.sum())
             marks[start] = repeated[done:done + size]
             done += size
-            first, end = factors(marks, width)
+            first, end = stretches(marks, width)
             depth = np.zeros(len(marks) + 1, np.int64)
             np.add.at(depth, first, 1)
             np.add.at(depth, end, -1)
