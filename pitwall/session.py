@@ -115,6 +115,27 @@ def stored(df, name: str):
     return read_back(df.sparkSession, path, df)
 
 
+class Rewritten:
+    """A table that every round of a job writes anew; only its latest copy is kept.
+
+    The copy before is removed once the next one is complete, so a lost executor
+    never needs it. Only folders that this object wrote itself are removed.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.name, self.path = spark, name, None
+
+    def write(self, df):
+        """Store ``df``, which may read the copy before, and return it read back."""
+        path, before = scratch_path(self.spark, self.name), self.path
+        df.write.parquet(path)
+        self.path = path
+        if before:
+            old = self.spark._jvm.org.apache.hadoop.fs.Path(before)
+            old.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(old, True)
+        return read_back(self.spark, path, df)
+
+
 _SHIPPED: set[str] = set()
 
 
