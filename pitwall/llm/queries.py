@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import fingerprints, language, licenses, mixing, near_text, near_vectors as vectors, pieces, repeats, tokens, toxicity
+from pitwall.llm import centroids, fingerprints, language, licenses, mixing, near_text, near_vectors as vectors, packing, pieces, repeats, tokens, toxicity
 from pitwall.llm.tables import read_text_table
 
 MIX_WEIGHTS, MIX_SHARE, MIX_MOST = [5, 2, 1], 1.5, 2.0
@@ -85,3 +85,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_text_table(spark, data_dir, "documents")
     scores = toxicity.score_toxicity(documents, toxicity_model(spark, data_dir, documents))
     return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= toxicity.REJECT).cast("int").alias("predicted"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight exact k-means clusters of all embeddings, in integers."""
+    found = centroids.cluster_vectors(read_text_table(spark, data_dir, "embeddings"))
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All texts as token pieces, packed into as few training sequences as possible."""
+    return packing.pack_documents(read_text_table(spark, data_dir, "documents"), pieces.read_model(name=packing.MODEL_FILE).decode())
