@@ -22,11 +22,6 @@ RULES = ["neutralised_or_pit", "compound", "lap_time", "position", "slow_outlier
 SLOW_FACTOR = 1.10
 
 
-def partition_by_race(laps: DataFrame) -> DataFrame:
-    """Hash-partition laps by race once; every race-keyed window reuses it."""
-    return laps.repartition(*RACE)
-
-
 def race_rounds(laps: DataFrame) -> DataFrame:
     """Round of each race: 1-based rank of its name in binary order within the season."""
     races = laps.select(*RACE).distinct()
@@ -54,12 +49,11 @@ def race_pct() -> F.Column:
 def add_basic_features(ingested: DataFrame) -> DataFrame:
     """Add Round, stint_lap and RacePct to ingested laps (lap time in seconds is set at ingest).
 
-    The laps are hash-partitioned by race once; the stint and race windows and
-    the join to the per-race round table all reuse that partitioning.
+    The race window comes first: laps that are not yet partitioned by race get
+    so for it, and the stint window and the join to the rounds find them ready.
     """
-    laps = partition_by_race(ingested)
-    laps = laps.join(race_rounds(ingested), RACE, "left")
-    return laps.withColumns({"stint_lap": stint_lap(), "RacePct": race_pct()})
+    laps = ingested.withColumn("RacePct", race_pct()).withColumn("stint_lap", stint_lap())
+    return laps.join(race_rounds(ingested), RACE, "left")
 
 
 def annotate_laps(ingested: DataFrame) -> DataFrame:

@@ -129,11 +129,13 @@ def recent_pace(scaled: DataFrame, laps_back: int = 3) -> DataFrame:
                             _last(F.concat(F.coalesce("_season_carry", empty), "_tail"), laps_back).alias("_tail")))
     earlier = season_tails.withColumn("_career", _carry(season_tails, ["Driver"], "Season", laps_back)) \
         .select("Driver", "Season", "_career")
-    carry = (in_season.join(earlier, ["Driver", "Season"], "left")
-             .select(*RACE_DRIVER, F.concat(F.coalesce("_career", empty), F.coalesce("_season_carry", empty))
-                     .alias("_carry")))
-    joined = laps.join(carry, RACE_DRIVER, "left")
-    prev = F.filter(F.concat(F.coalesce("_carry", empty), F.col("_in_race")), lambda v: v.isNotNull())
+    # One row per race with a map by driver: joined by race, it comes to the laps and leaves them where they are.
+    carry = (in_season.join(earlier, ["Driver", "Season"], "left").groupBy(*RACE)
+             .agg(F.map_from_entries(F.collect_list(F.struct(
+                 "Driver", F.concat(F.coalesce("_career", empty), F.coalesce("_season_carry", empty))))).alias("_carry")))
+    joined = laps.join(carry, RACE, "left")
+    own = F.try_element_at("_carry", F.col("Driver"))
+    prev = F.filter(F.concat(F.coalesce(own, empty), F.col("_in_race")), lambda v: v.isNotNull())
     last = _last(prev, laps_back)
     total = F.aggregate(last, F.lit(0.0), lambda acc, v: acc + v)
     pace = F.when(F.size(last) > 0, total / F.size(last))
@@ -142,8 +144,8 @@ def recent_pace(scaled: DataFrame, laps_back: int = 3) -> DataFrame:
 
 def lap_features(clean: DataFrame, threshold: float = 2.0) -> DataFrame:
     """All per-lap features of clean laps; one output row per clean lap."""
-    laps = clean.repartition(*RACE)
-    laps = scaled_lap_time(laps)
+    # The race window of the scaled lap time comes first; all later windows reuse its partitioning.
+    laps = scaled_lap_time(clean)
     laps = gap_to_best(laps)
     laps = dirty_air(laps, threshold)
     laps = prev_lap_delta(laps)

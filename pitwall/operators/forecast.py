@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pitwall.functions.columns import RACE, RACE_DRIVER, w
 from pitwall.functions.ordinal import with_ordinal
 from pitwall.operators import features as ft
-from pitwall.operators.cleaning import partition_by_race
 from pitwall.operators.prediction import LAP_KEY
 from pitwall.sources.season_store import race_events
 
@@ -35,7 +34,7 @@ def race_form(clean: DataFrame, calendar: DataFrame, races_back: int = 3) -> Dat
     """
     dates = (race_events(calendar).join(calendar.select("event_id", "EventDate"), "event_id")
              .groupBy(*RACE).agg(F.min("EventDate").alias("race_date")))
-    pace = ft.scaled_lap_time(partition_by_race(clean)).groupBy(*RACE_DRIVER).agg(F.avg("y").alias("race_pace"))
+    pace = ft.scaled_lap_time(clean).groupBy(*RACE_DRIVER).agg(F.avg("y").alias("race_pace"))
     before = Window.partitionBy("Driver").orderBy("race_date", *RACE).rowsBetween(-races_back, -1)
     return (pace.join(dates, RACE).withColumn("form", F.avg("race_pace").over(before))
             .select(*RACE_DRIVER, "race_date", "race_pace", "form"))
@@ -46,7 +45,7 @@ def forecast_frame(clean: DataFrame, form: DataFrame) -> DataFrame:
 
     What only the lap itself tells (position, gaps, traffic) comes from the driver's previous clean lap.
     """
-    laps = ft.lag_features(ft.gap_to_leader(ft.pack_count(ft.prev_lap_delta(ft.dirty_air(partition_by_race(clean))))))
+    laps = ft.lag_features(ft.gap_to_leader(ft.pack_count(ft.prev_lap_delta(ft.dirty_air(clean)))))
     laps = laps.withColumns({f"{c}_lag1": F.lag(c).over(w(RACE_DRIVER, "LapNumber")) for c in CARRIED})
     laps = laps.withColumns({"IsFirstRaceOfSeason": (F.col("Round") == 1).cast("int"), "label": F.col("LapTimeSeconds")})
     known = laps.dropna(subset=["label", "LapTime_lag1", "LapTime_lag2", "LapTime_lag3", "DirtyAir_lag1"])

@@ -32,7 +32,8 @@ def load_cleaning(spark: SparkSession, data_dir: str) -> cl.CleaningResult:
 
 
 def load_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_cleaning(spark, data_dir).clean
+    """Clean laps, still partitioned by race."""
+    return cl.clean_laps(load_annotated(spark, data_dir)).clean
 
 
 def load_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +42,7 @@ def load_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean laps with the scaled lap time y only: one race window, for jobs that need no other feature."""
-    return ft.scaled_lap_time(cl.partition_by_race(load_clean(spark, data_dir)))
+    return ft.scaled_lap_time(load_clean(spark, data_dir))
 
 
 # ---------------------------------------------------------------- jobs
@@ -106,13 +107,13 @@ def round_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stint_lap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position of every ingested lap within its tyre stint."""
-    laps = cl.partition_by_race(load_ingested(spark, data_dir))
+    laps = load_ingested(spark, data_dir)
     return laps.select(*ft.LAP_KEY, "Season", "GrandPrix", "Stint", cl.stint_lap().alias("stint_lap"))
 
 
 def race_pct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of the race completed at every ingested lap."""
-    laps = cl.partition_by_race(load_ingested(spark, data_dir))
+    laps = load_ingested(spark, data_dir)
     return laps.select(*ft.LAP_KEY, "Season", "GrandPrix", cl.race_pct().alias("RacePct"))
 
 
@@ -171,10 +172,6 @@ def lap_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return persist_partitioned(load_features(spark, data_dir), scratch_path(spark, "lap_features"))
 
 
-def _load_by_race(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cl.partition_by_race(load_clean(spark, data_dir))
-
-
 def scaled_lap_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean lap time scaled to 0..1 within its race."""
     return load_scaled(spark, data_dir).select(*ft.LAP_KEY, "y")
@@ -182,7 +179,7 @@ def scaled_lap_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_to_best(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds slower than the driver's best clean lap of the race."""
-    return ft.gap_to_best(_load_by_race(spark, data_dir)).select(*ft.LAP_KEY, "GapToBest_s")
+    return ft.gap_to_best(load_clean(spark, data_dir)).select(*ft.LAP_KEY, "GapToBest_s")
 
 
 def recent_pace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,27 +190,27 @@ def recent_pace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dirty_air(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap to the car ahead at each sector line, and the traffic flag."""
-    return ft.dirty_air(_load_by_race(spark, data_dir)).select(*ft.LAP_KEY, "GapAhead_S1", "GapAhead_S2", "GapAhead_S3", "DirtyAir")
+    return ft.dirty_air(load_clean(spark, data_dir)).select(*ft.LAP_KEY, "GapAhead_S1", "GapAhead_S2", "GapAhead_S3", "DirtyAir")
 
 
 def prev_lap_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change from the driver's previous clean lap in the race."""
-    return ft.prev_lap_delta(_load_by_race(spark, data_dir)).select(*ft.LAP_KEY, "PrevLapDT")
+    return ft.prev_lap_delta(load_clean(spark, data_dir)).select(*ft.LAP_KEY, "PrevLapDT")
 
 
 def pack_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cars in traffic at the third sector line on each lap number."""
-    return ft.pack_count(ft.dirty_air(_load_by_race(spark, data_dir))).select(*ft.LAP_KEY, "PackCount_S3")
+    return ft.pack_count(ft.dirty_air(load_clean(spark, data_dir))).select(*ft.LAP_KEY, "PackCount_S3")
 
 
 def gap_to_leader(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fastest clean time on each lap number, and each lap's gap to it."""
-    return ft.gap_to_leader(_load_by_race(spark, data_dir)).select(*ft.LAP_KEY, "LeadLapTime", "GapToLeader")
+    return ft.gap_to_leader(load_clean(spark, data_dir)).select(*ft.LAP_KEY, "LeadLapTime", "GapToLeader")
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Previous clean laps' time, tyre age and traffic flag."""
-    laps = ft.lag_features(ft.dirty_air(_load_by_race(spark, data_dir)))
+    laps = ft.lag_features(ft.dirty_air(load_clean(spark, data_dir)))
     return laps.select(*ft.LAP_KEY, "LapTime_lag1", "LapTime_lag2", "LapTime_lag3", "TyreLife_lag1", "DirtyAir_lag1")
 
 

@@ -9,13 +9,12 @@ from pitwall.operators import reports as rp
 from pitwall.plans.laps import (ANNOTATED_CTE, CLEAN_CTE, FEATURES_CTE, load_annotated, load_cleaning,
                                 load_ingested, load_scaled)
 from pitwall.sources.schemas import ANNOTATED_COLUMNS
-from pitwall.operators.cleaning import partition_by_race
 from pitwall.operators.features import scaled_lap_time
 
 
 def _scaled(clean: DataFrame) -> DataFrame:
     """Clean laps with the scaled lap time y (the only feature the season reports read)."""
-    return scaled_lap_time(partition_by_race(clean))
+    return scaled_lap_time(clean)
 
 
 def participation(spark: SparkSession, data_dir: str) -> DataFrame:

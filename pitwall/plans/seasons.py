@@ -31,7 +31,7 @@ def season_refresh(spark: SparkSession, data_dir: str, year: int = 2024, store_p
         store_path = scratch_path(spark, "season_store")
         store.write_season_store(store.ingest_laps(laps, calendar), store_path)
     season = store.refresh_season(laps, calendar, store_path, year)
-    missing = store.events_without_laps(laps, calendar).filter(F.col("Season") == year)
+    missing = store.events_without_laps(season, calendar.filter(F.col("Season") == year))
     missing.write.parquet(f"{store_path}-reports/{uuid.uuid4().hex[:12]}/events_without_laps")
     return season
 
@@ -110,7 +110,7 @@ def driver_scorecard(spark: SparkSession, data_dir: str, min_races: int = 15) ->
     laps, calendar, samples = read_inputs(spark, data_dir, "season_laps", "season_calendar", "season_telemetry")
     cleaning = _cleaning(store.ingest_laps(laps, calendar))
     every, clean = cleaning.tagged.select(*ANNOTATED_COLUMNS), cleaning.clean
-    scaled = scaled_lap_time(cl.partition_by_race(clean))
+    scaled = scaled_lap_time(clean)
     part = reports.participation(clean)
     slopes = stored(tyres.degradation_slopes(scaled), "slopes")
     best = telemetry.best_lap_telemetry(every, samples, min_races)

@@ -8,21 +8,23 @@ from pyspark.sql import functions as F
 from pitwall.plans.laps import load_ingested
 from pitwall.plans.telemetry import load_best_lap_telemetry
 from pitwall.session import scratch_path
-from pitwall.sources.feather import read_feather, write_feather
+from pitwall.sources.feather import FORMAT as FEATHER
+from pitwall.sources.feather import read_feather
 from pitwall.sources.schemas import LAP_SCHEMA
+from pitwall.sources.season_table import SeasonTable
 
 
 def store_by_season(tables: dict[str, DataFrame], root: str) -> DataFrame:
-    """Write each table as a Feather folder partitioned by Season under ``root``.
+    """Write each table as Feather files partitioned by Season under ``root``, in place of what it held for these seasons.
 
     Returns the rows per table and season as read back from the written files,
     so the report states what storage holds, not what the plan meant to write.
     """
     counts = []
     for name, df in tables.items():
-        path = f"{root}/{name}"
-        write_feather(df, path, "Season")
-        stored = read_feather(df.sparkSession, path, df.schema)
+        table = SeasonTable(df.sparkSession, f"{root}/{name}", df.schema, FEATHER)
+        table.replace(df)
+        stored = table.read()
         counts.append(stored.groupBy("Season").agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(name).alias("table"), "Season", "rows"))
     out = counts[0]

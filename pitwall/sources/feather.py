@@ -15,6 +15,7 @@ every task succeeded, so a retried or lost task never leaves half a table.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 from urllib.parse import urlparse
@@ -99,12 +100,14 @@ def _conform(batch, schema: T.StructType, folder: dict[str, str]):
 
 
 class _FileReader(DataSourceReader):
-    def __init__(self, path: str, schema: T.StructType):
+    def __init__(self, path: str, schema: T.StructType, folders: list[str] | None = None):
         self.path = path
         self.schema = schema
+        self.folders = folders
 
     def partitions(self):
-        return [InputPartition(name) for name in _list_files(self.path)]
+        roots = [self.path] if self.folders is None else [f"{self.path}/{f}" for f in self.folders]
+        return [InputPartition(name) for root in roots for name in _list_files(root)]
 
     def read(self, partition):
         import pyarrow as pa
@@ -191,7 +194,7 @@ class _FileWriter(DataSourceArrowWriter):
 
 
 class FeatherDataSource(DataSource):
-    """Folders of Feather files. Options: ``path``; ``partitionBy`` (one column) when writing."""
+    """Folders of Feather files. Options: ``path``; ``folders`` (a JSON list) to read only these of it; ``partitionBy`` (one column) when writing."""
 
     @classmethod
     def name(cls):
@@ -201,7 +204,8 @@ class FeatherDataSource(DataSource):
         raise ValueError("the feather source needs a schema: spark.read.format('feather').schema(...)")
 
     def reader(self, schema: T.StructType):
-        return _FileReader(self.options["path"], schema)
+        folders = self.options.get("folders")
+        return _FileReader(self.options["path"], schema, json.loads(folders) if folders else None)
 
     def writer(self, schema: T.StructType, overwrite: bool):
         if overwrite:
@@ -214,10 +218,11 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(FeatherDataSource)
 
 
-def read_feather(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read every Feather file under ``path`` with ``schema``; one input partition per file."""
+def read_feather(spark: SparkSession, path: str, schema: T.StructType, folders: list[str] | None = None) -> DataFrame:
+    """Read every Feather file under ``path``, or under these ``folders`` of it, with ``schema``; one input partition per file."""
     register(spark)
-    return spark.read.format(FORMAT).schema(schema).load(path)
+    reader = spark.read.format(FORMAT).schema(schema)
+    return (reader if folders is None else reader.option("folders", json.dumps(folders))).load(path)
 
 
 def write_feather(df: DataFrame, path: str, partition_by: str | None = None) -> None:

@@ -1,8 +1,8 @@
 """Season ingest: lap records of every race, tagged with their race, stored by season.
 
-The store is a Parquet folder partitioned by ``Season``. Writes use dynamic
-partition overwrite, so re-running a season replaces its partition instead of
-appending it twice, while other seasons stay untouched.
+The store is a Parquet table partitioned by ``Season``. Re-running a season replaces
+its partition in one step instead of appending it twice, while other seasons stay
+untouched; until the new laps are complete, readers see the old ones.
 """
 
 from __future__ import annotations
@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.functions.columns import micros_to_seconds
-from pitwall.session import stored, write_partitioned
+from pitwall.functions.columns import RACE, micros_to_seconds
 from pitwall.sources.schemas import CALENDAR_SCHEMA, INGESTED_COLUMNS, INGESTED_SCHEMA, LAP_SCHEMA
+from pitwall.sources.season_table import SeasonTable
 from pitwall.sources.tables import accepted_files, check_file_schemas
 
 LAP_KEY = ["event_id", "Driver", "LapNumber"]
@@ -25,16 +25,17 @@ def race_events(calendar: DataFrame) -> DataFrame:
 
 
 def ingest_laps(laps: DataFrame, calendar: DataFrame) -> DataFrame:
-    """One row per distinct lap of a non-testing calendar event.
+    """One row per distinct lap of a non-testing calendar event, partitioned by race.
 
-    Rows that share a lap key are identical copies, so a whole-row ``distinct``
-    is exact; it runs as a hash aggregate whose map-side partial step removes
-    copies before they are shuffled. The calendar is a small dimension table
-    joined by event id.
+    The calendar is a small dimension table joined by event id. Laps are then
+    shuffled once, by race: copies of a lap meet there, and every later window
+    over a race finds its laps together. Rows that share a lap key are copies,
+    so the key alone tells them, and columns that a job does not use are never read.
     """
-    distinct_laps = laps.distinct()
-    tagged = distinct_laps.join(race_events(calendar), "event_id", "inner")
-    return tagged.withColumn("LapTimeSeconds", micros_to_seconds("LapTime")).select(*INGESTED_COLUMNS)
+    tagged = laps.join(race_events(calendar), "event_id", "inner").repartition(*RACE)
+    keys = [*RACE, *LAP_KEY]
+    single = tagged.groupBy(*keys).agg(*[F.first(c).alias(c) for c in tagged.columns if c not in keys])
+    return single.withColumn("LapTimeSeconds", micros_to_seconds("LapTime")).select(*INGESTED_COLUMNS)
 
 
 def events_without_laps(laps: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -48,24 +49,26 @@ def season_row_counts(store: DataFrame) -> DataFrame:
     return store.groupBy("Season").agg(F.count(F.lit(1)).alias("rows")).orderBy("Season")
 
 
-def write_season_store(df: DataFrame, path: str) -> None:
-    """Write laps partitioned by Season; a season present in ``df`` replaces its partition."""
-    write_partitioned(df, path, "Season")
+def season_store(spark: SparkSession, path: str) -> SeasonTable:
+    return SeasonTable(spark, path, INGESTED_SCHEMA)
+
+
+def write_season_store(df: DataFrame, path: str) -> DataFrame:
+    """Write laps partitioned by Season; a season present in ``df`` replaces its partition. Return them as stored."""
+    return season_store(df.sparkSession, path).replace(df)
 
 
 def read_season_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(INGESTED_SCHEMA).parquet(path).select(*INGESTED_COLUMNS)
+    return season_store(spark, path).read()
 
 
 def refresh_season(laps: DataFrame, calendar: DataFrame, store_path: str, year: int) -> DataFrame:
     """Put the laps of one season in place of those the store holds for it; return that season as stored.
 
-    Only the folder of that season is written. A season that has no laps any more
-    ends up empty, which a dynamic partition overwrite would leave as it was.
+    A season that has no laps any more ends up empty.
     """
-    season = stored(ingest_laps(laps, calendar.filter(F.col("Season") == year)), f"season-{year}")
-    season.drop("Season").write.mode("overwrite").parquet(f"{store_path}/Season={year}")
-    return read_season_store(laps.sparkSession, store_path).filter(F.col("Season") == year)
+    season = ingest_laps(laps, calendar.filter(F.col("Season") == year))
+    return season_store(laps.sparkSession, store_path).replace(season, emptied=[year])
 
 
 def run_season_ingest(spark: SparkSession, lap_path: str, calendar_path: str, store_path: str) -> dict:
@@ -81,11 +84,12 @@ def run_season_ingest(spark: SparkSession, lap_path: str, calendar_path: str, st
         laps = spark.read.schema(LAP_SCHEMA).parquet(*files)
     else:
         laps = spark.createDataFrame([], LAP_SCHEMA)
-    write_season_store(ingest_laps(laps, calendar), store_path)
+    written = write_season_store(ingest_laps(laps, calendar), store_path)
     store = read_season_store(spark, store_path)
     return {
         "rejected_files": checks.filter(~F.col("ok")),
-        "events_without_laps": events_without_laps(laps, calendar),
+        # Of the stored laps this reads one column, of the input nothing.
+        "events_without_laps": events_without_laps(written, calendar),
         "season_counts": season_row_counts(store),
         "store": store,
     }

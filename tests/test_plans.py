@@ -42,20 +42,19 @@ def test_scan_prunes_columns_and_pushes_filters(spark, small_dir):
     assert "ReadSchema: struct<event_id:bigint,Speed:double>" in plan
 
 
-def test_lap_windows_share_one_race_partitioning(spark, small_dir):
-    """Annotation runs three windows and a join on one shuffle of the laps by race."""
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        plan = _plan(laps.load_annotated(spark, small_dir))
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert plan.count("REPARTITION_BY_COL") == 1
-    lap_shuffles = [line for line in plan.splitlines()
-                    if "Exchange hashpartitioning(" in line and "Driver#" in line and "ReusedExchange" not in line]
-    # Only the whole-row de-duplication and the race repartition move lap rows;
-    # the other shuffles carry the small table of race rounds, and the rounds
-    # branch reuses the de-duplication shuffle.
-    assert len(lap_shuffles) == 1
+@pytest.mark.parametrize("load", [laps.load_annotated, laps.load_features])
+def test_laps_are_shuffled_once(spark, small_dir, load):
+    """From the scan to the features, full-width laps move once, by race; other shuffles carry a row per race or driver."""
+    nodes = load(spark, small_dir)._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")).split("\n\n")
+    shuffles = [n for n in nodes if ") Exchange" in n.split("\n")[0] and "SpeedST#" in n]
+    assert len(shuffles) == 1 and "hashpartitioning(Season#" in shuffles[0] and "REPARTITION_BY_COL" in shuffles[0]
+
+
+def test_unused_lap_columns_are_not_read(spark, small_dir):
+    """Repeats are told by the lap key, so a job reads only its own columns."""
+    plan = _plan(laps.race_pct(spark, small_dir))
+    assert "Sector1Time" not in plan and "DeletedReason" not in plan
 
 
 @pytest.mark.parametrize("job", [models.fuel_slope, models.compound_anova, reports.rubber_in],
