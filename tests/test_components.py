@@ -2,6 +2,7 @@
 
 from pitwall.functions.components import connected_components
 from pitwall.operators import clustering as cl
+from pitwall.operators.telemetry import STYLE_MEASURES
 
 
 def test_components_of_a_long_chain_and_a_pair(spark):
@@ -15,7 +16,7 @@ def test_no_links_no_components(spark):
 
 
 def test_density_cluster_follows_a_chain_of_any_length(spark):
-    points = spark.createDataFrame([(i, 2024, f"D{i}") for i in range(250)], "idx long, Season int, Driver string")
-    pairs = spark.createDataFrame([("euclidean", i, i + 1, 0.1) for i in range(249)], "metric string, i long, j long, distance double")
-    labels = cl.dbscan(points, pairs, min_points=2, metrics=["euclidean"])
+    points = spark.createDataFrame([(i, 2024, f"D{i}", 0.4 * i, 0.0, 0.0, 0.0) for i in range(250)],
+                                   "idx long, Season int, Driver string, " + ", ".join(f"{m} double" for m in STYLE_MEASURES))
+    labels = cl.dbscan(points, min_points=2, metrics=["euclidean"])
     assert {r.label for r in labels.select("label").distinct().collect()} == {0}

@@ -84,7 +84,7 @@ def test_models_run_on_small_grids(spark, frame_roles):
     small_depth = {"maxDepth": [2, 3], "maxIter": [5]}
     table, depth_model = pr.grid_search(frame, roles, "depth", small_depth)
     rows = table.collect()
-    assert len(rows) == 2 and rows[0].mean_mae == rows[1].mean_mae and rows[0].folds > 0
+    assert len(rows) == 2 and rows[0].mean_mae != rows[1].mean_mae and rows[0].folds > 0
     small_cat = {"maxDepth": [3], "maxIter": [5]}
     _, cat_model = pr.grid_search(frame, roles, "categorical", small_cat)
     scores = {r.model: r.mae for r in pr.holdout_scores(frame, roles, depth_model, cat_model).collect()}
