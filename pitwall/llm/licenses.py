@@ -3,9 +3,10 @@
 Every pair of neighbouring words of every text is joined to the places where the
 notices below have the same pair. Text place minus notice place is a diagonal: an
 unchanged notice puts all its votes on one, and inserted or missing words move the
-rest to a neighbouring one. Diagonals close together are merged, and a span counts
-once enough different places of its notice have voted within a stretch of about
-the notice's length.
+rest to a neighbouring one. Diagonals close together are merged. A merged stretch that
+is longer than its notice is cut wherever the notice starts over or steps back. A span
+counts once enough different places of its notice have voted within about the notice's
+length.
 """
 
 from __future__ import annotations
@@ -88,11 +89,16 @@ def scan_licenses(documents: DataFrame, id_col: str = "doc_id", text_col: str =
                  .agg(F.collect_set("place").alias("places"), F.max("n_words").alias("n_words")))
     by_notice = Window.partitionBy("id", "notice").orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal", 1, -10 * NEAR).over(by_notice) > NEAR)
-    merged = (diagonals.withColumn("apart", apart.cast("int")).withColumn("stretch", F.sum("apart").over(by_notice))
-              .groupBy("id", "notice", "label", "exact", "of", "stretch")
-              .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"), F.max("n_words").alias("n_words"),
-                   F.min(F.col("diagonal") + F.array_min("places")).cast("long").alias("first_word"),
-                   F.max(F.col("diagonal") + F.array_max("places") + GRAM - 1).cast("long").alias("last_word")))
+    votes = (diagonals.withColumn("apart", apart.cast("int")).withColumn("stretch", F.sum("apart").over(by_notice))
+             .withColumn("place", F.explode("places")).withColumn("at", F.col("diagonal") + F.col("place")))
+    whole = Window.partitionBy("id", "notice", "stretch")
+    in_order = whole.orderBy("at", "place")
+    long = ~F.col("exact") & (F.max("at").over(whole) - F.min("at").over(whole) + GRAM - 1 > F.col("of") + 2 * NEAR)
+    back = F.coalesce(long & (F.col("place") <= F.lag("place").over(in_order)), F.lit(False))
+    merged = (votes.withColumn("back", back.cast("int")).withColumn("part", F.sum("back").over(in_order))
+              .groupBy("id", "notice", "label", "exact", "of", "stretch", "part")
+              .agg(F.size(F.collect_set("place")).alias("found"), F.max("n_words").alias("n_words"),
+                   F.min("at").cast("long").alias("first_word"), F.max(F.col("at") + GRAM - 1).cast("long").alias("last_word")))
     score = F.col("found") / F.col("of")
     verified = (F.col("notice") >= 0) & F.when(F.col("exact"), score == 1).otherwise(
         (score >= ENOUGH) & (F.col("last_word") - F.col("first_word") <= F.col("of") + 2 * NEAR))

@@ -27,6 +27,8 @@ WORDS = Alphabet.of(SPACES, fold_case=False)
 #: Bytes of a phrase's two hashes that travel, after the leading bits that its block already tells. Together they are
 #: 72 bits or more: among 5 billion phrases, well under one pair of different ones is expected to look equal.
 SENT_BYTES, SENT_CHECK_BYTES = 7, 2
+#: Most text of a group of documents, and of the phrases' own text behind a reference block, on average: what a task holds at once.
+GROUP_BYTES = 16 << 20
 
 
 def _in_order(table: pa.Table) -> pa.Table:
@@ -143,6 +145,12 @@ def join_words(block: Block, keep: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(rows) - 1, pa.py_buffer(size[rows].astype(np.int64)), pa.py_buffer(out)).cast(pa.string())
 
 
+def task_sizes(text_bytes: int, partitions: int) -> tuple[int, int]:
+    """Groups of documents, and bits that tell a phrase's block: enough for all tasks, and more as the text grows."""
+    needed = -(-text_bytes // GROUP_BYTES)
+    return max(2 * partitions, needed), max(partitions.bit_length() - 1, (needed - 1).bit_length() if needed else 0, 0)
+
+
 def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 35) -> DataFrame:
     """Columns id, ``n_words``, ``n_removed`` and ``kept_text``: whole texts without repeated passages.
 
@@ -154,10 +162,9 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     spark = documents.sparkSession
     ship_package(spark)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bits = max(0, partitions.bit_length() - 1)
     texts = documents.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    texts = texts.withColumn("part", F.pmod(F.xxhash64("id", F.length("text")), F.lit(2 * partitions)))
+    groups, bits = task_sizes(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    texts = texts.withColumn("part", F.pmod(F.xxhash64("id", F.length("text")), F.lit(groups)))
     id_type = texts.schema["id"].dataType.simpleString()
     sent = texts.groupBy("part").applyInArrow(_send(width, bits), "part long, block long, phrases binary")
     answers = sent.groupBy("block").applyInArrow(_look_up, "part long, block long, n long, found binary")

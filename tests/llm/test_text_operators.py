@@ -76,6 +76,25 @@ def test_repeats_equal_brute_force(odd_documents, width):
     assert sorted(got) == sorted(want)
 
 
+def test_groups_and_blocks_follow_the_text(spark, odd_documents, monkeypatch):
+    """One shuffle partition still gives many small groups, and the same result."""
+    rows = lambda: sorted(tuple(r) for r in repeats.remove_repeats(odd_documents).collect())
+    want, sizes, cut = rows(), [], repeats.task_sizes
+    monkeypatch.setattr(repeats, "GROUP_BYTES", 4096)
+    monkeypatch.setattr(repeats, "task_sizes", lambda *a: sizes.append(cut(*a)) or sizes[-1])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        assert rows() == want
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sizes[0][0] > 80 and sizes[0][1] >= 6
+    # At 100 TB no task needs more than at 1 GB.
+    monkeypatch.undo()
+    groups, bits = cut(100 << 40, 200)
+    assert (100 << 40) / groups <= repeats.GROUP_BYTES and (100 << 40) / (1 << bits) <= repeats.GROUP_BYTES
+
+
 def test_phrases_with_nearly_equal_hashes_are_not_repeats(monkeypatch):
     # Invented word hashes that differ in one low bit after they are mixed.
     undo, half = np.uint64(pow(0xD6E8FEB86659FD93, -1, 1 << 64)), np.uint64(32)
@@ -145,6 +164,15 @@ def test_license_phrases_and_changed_notices(spark):
     assert [s.label for s in got[1].spans] == ["cc-by"] and [s.label for s in got[2].spans] == ["apache-2.0"] and not got[3].spans
 
 
+def test_notices_that_go_on_or_repeat(spark):
+    """A notice is found whatever follows it: parts of itself again, or the whole notice once more."""
+    apache = "Licensed under the Apache License, Version 2.0"
+    texts = [apache + " 2 0" * 3, apache + " 2 0" * 500, f"{apache}. {apache}.", "2 0 " * 50 + apache, "version 2 0 " * 40, None, ""]
+    got = by_id(licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    starts = [sorted((s.label, s.first_word) for s in got[i].spans) for i in range(len(texts))]
+    assert starts == [[("apache-2.0", 0)], [("apache-2.0", 0)], [("apache-2.0", 0), ("apache-2.0", 8)], [("apache-2.0", 100)], [], [], []]
+
+
 def test_fingerprints_follow_edits(odd_documents):
     documents = odd_documents.dropDuplicates(["doc_id"])
     got, texts = by_id(fingerprints.fingerprint_documents(documents)), sorted(rows_of(documents), reverse=True)
