@@ -10,11 +10,17 @@ partition is sorted and numbered, the numbered table is checkpointed so that
 the sampled range bounds and row numbers stay fixed, and the rows at the two
 ranks around each quantile position are fetched by an equi-join on their row
 number. Only a table of (group, partition) counts is aggregated.
-Both interpolate linearly at position (n - 1) q of the sorted values.
+
+``counted_quantiles`` is exact for a fixed few groups of any size, and neither sorts
+nor shuffles rows: it counts how many values fall into the buckets of a range, goes on
+with the bucket that holds the wanted rank, and stops when only one value is left.
+All interpolate linearly at position (n - 1) q of the sorted values.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,9 +89,58 @@ def distributed_quantiles(df: DataFrame, keys: list[str], value: str, probs: lis
     return wide.select(*keys, *[F.col(str(i)).alias(n) for i, n in enumerate(names)])
 
 
-def box_stats(df: DataFrame, keys: list[str], value: str, distributed: bool = False) -> DataFrame:
-    """Box-plot statistics per group: n, quartiles, whiskers at 1.5 IQR and outlier count."""
-    if distributed:
+def counted_quantiles(df: DataFrame, key: str, value: str, probs: list[float], names: list[str], buckets: int = 256) -> DataFrame:
+    """Exact interpolated quantiles of a few groups; null values and a null group are left out.
+
+    Each round is one pass over the rows that combines counts within tasks, and
+    returns at most ``buckets`` rows for each group and rank. Rounds end with a
+    range of one value, at the latest once doubles can't part it any more.
+    """
+    spark, v = df.sparkSession, F.col(value)
+    rows = df.filter(v.isNotNull()).select(key, value)
+    groups = {r[0]: r for r in rows.groupBy(key).agg(F.count(v), F.min(v), F.max(v)).collect() if r[0] is not None}
+    # For each group and rank: the range that holds it, and how many values lie below that range.
+    found = {(g, rank): (lo, hi, 0) for g, (_, n, lo, hi) in groups.items()
+             for p in probs for rank in (math.floor((n - 1) * p), math.ceil((n - 1) * p))}
+    while True:
+        ranges = sorted({(g, lo, hi) for (g, _), (lo, hi, _) in found.items() if lo < hi})
+        if not ranges:
+            break
+        kind = f"_range int, {key} {df.schema[key].dataType.simpleString()}, _lo double, _hi double"
+        wanted = F.broadcast(spark.createDataFrame([(i, *r) for i, r in enumerate(ranges)], kind))
+        # Halves, so that the width of the widest range is still a number; that of the narrowest may be 0.
+        share = F.coalesce(F.try_divide(v / 2 - F.col("_lo") / 2, F.col("_hi") / 2 - F.col("_lo") / 2), (v > F.col("_lo")).cast("double"))
+        counts = (rows.join(wanted, key).filter(v.between(F.col("_lo"), F.col("_hi")))
+                  .groupBy("_range", F.least(F.floor(share * buckets), F.lit(buckets - 1)).alias("_bucket"))
+                  .agg(F.count(v).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi")).collect())
+        parts = {r: [] for r in ranges}
+        for c in sorted(counts, key=lambda c: c["_bucket"]):
+            parts[ranges[c["_range"]]].append(c)
+        for (g, rank), (lo, hi, below) in found.items():
+            for c in parts.get((g, lo, hi), []):
+                if rank < below + c.n:
+                    found[g, rank] = (c.lo, c.hi, below)
+                    break
+                below += c.n
+
+    def at(g, p: float) -> float:
+        place = (groups[g][1] - 1) * p
+        low, high = (found[g, rank(place)][0] for rank in (math.floor, math.ceil))
+        return low + (place - math.floor(place)) * (high - low)
+    return spark.createDataFrame([(g, *[float(at(g, p)) for p in probs]) for g in groups],
+                                 f"{key} {df.schema[key].dataType.simpleString()}, " + ", ".join(f"{n} double" for n in names))
+
+
+def box_stats(df: DataFrame, keys: list[str], value: str, distributed: bool = False, few_groups: bool = False) -> DataFrame:
+    """Box-plot statistics per group: n, quartiles, whiskers at 1.5 IQR and outlier count.
+
+    ``few_groups`` says that the one key has a fixed few values: their quartiles
+    are counted and sent to the rows, which stay where they are.
+    """
+    if few_groups:
+        df = _narrow(df, keys, value, value)
+        q = F.broadcast(counted_quantiles(df, *keys, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"]))
+    elif distributed:
         df = _narrow(df, keys, value, value)
         q = distributed_quantiles(df, keys, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     else:

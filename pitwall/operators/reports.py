@@ -132,11 +132,11 @@ def _slick_frame(spark) -> DataFrame:
 def compound_distribution(features: DataFrame) -> DataFrame:
     """Box statistics of scaled pace per slick compound over all seasons.
 
-    A compound group spans a third of all laps, so its quantiles are computed
-    with the distributed exact method.
+    A compound group spans a third of all laps, so its quartiles are found by
+    counting, which moves no lap.
     """
     slick = features.filter(F.col("Compound").isin(SLICKS)).select("Compound", "y")
-    return box_stats(slick, ["Compound"], "y", distributed=True)
+    return box_stats(slick, ["Compound"], "y", few_groups=True)
 
 
 def stint_length(clean: DataFrame) -> DataFrame:
