@@ -56,7 +56,7 @@ def test_counted_quantiles_are_exact(spark, buckets):
             place = (len(values) - 1) * p
             low, high = ordered[int(np.floor(place))], ordered[int(np.ceil(place))]
             assert got[g][name] == pytest.approx(low + (place - np.floor(place)) * (high - low), rel=1e-15), (g, name)
-    assert counted_quantiles(df.where("v > 1e309"), "g", "v", [0.5], ["m"]).count() == 0
+    assert counted_quantiles(df.where("v is null"), "g", "v", [0.5], ["m"]).count() == 0
 
 
 def test_few_groups_move_no_rows(spark):
