@@ -10,16 +10,15 @@ from __future__ import annotations
 
 import itertools
 import math
+from dataclasses import replace
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import RACE, RACE_DRIVER
 from pitwall.functions.ordinal import with_ordinal
+from pitwall.operators.boosting import STOP, TRAIN, VALIDATE, BoostedTrees, Encoding, Fit, Settings, binned, boost, validation_errors
+from pitwall.operators.recurrent import LapForecaster, fit_forecaster
 
 LAP_KEY = ["event_id", "Driver", "LapNumber"]
 NUMERIC = ["RacePct", "Position", "TyreLife", "PrevLapDT", "stint_lap", "PackCount_S3", "GapToLeader",
@@ -32,14 +31,9 @@ SEQUENCE_FEATURES = ["RacePct", "Position", "TyreLife", "PrevLapDT", "PackCount_
 MODEL_FRAME_COLUMNS = ["event_id", "Season", "GrandPrix", "Round", "Driver", "LapNumber", *NUMERIC,
                        "Compound", "Team", "label"]
 
-# Trees take a missing value as its own lowest bin.
-MISSING = -1e9
-
-# Search grids of the two boosted-tree models.
-DEPTH_GRID = {"stepSize": [0.05, 0.1], "maxDepth": [4, 6], "subsamplingRate": [0.7, 1.0], "minInstancesPerNode": [1, 10, 30]}
-CATEGORICAL_GRID = {"maxDepth": [5, 6], "minInstancesPerNode": [20, 50], "featureSubsetStrategy": ["0.8", "all"]}
-#: Stop adding trees once the early-stopping rows gain less than this.
-TREES = {"maxIter": 200, "validationTol": 0.001, "stepSize": 0.1}
+# Search grids of the two boosted-tree models: one grows by levels, the other by its best leaf, up to a number of leaves.
+DEPTH_GRID = {"rate": [0.05, 0.1], "depth": [4, 6], "rounds": [200, 300], "penalty": [0.0, 0.001, 0.01]}
+CATEGORICAL_GRID = {"leaves": [31, 63], "min_rows": [20, 50], "feature_share": [0.8, 1.0]}
 
 
 def model_frame(features: DataFrame) -> DataFrame:
@@ -151,130 +145,98 @@ def sequence_split(tune_seqs: DataFrame, seed: int = 42, fraction: float = 0.2)
 
 # ---------------------------------------------------------------- boosted trees
 
-def _grid(grid: dict) -> list[dict]:
-    keys = list(grid)
-    return [dict(zip(keys, values)) for values in itertools.product(*[grid[k] for k in keys])]
+def _grid(grid: dict, nominal: bool) -> dict[str, Settings]:
+    named = [dict(zip(grid, values)) for values in itertools.product(*grid.values())]
+    return {",".join(f"{k}={v}" for k, v in one.items()): Settings(nominal=nominal, **one) for one in named}
 
 
 def _early_stop_flag(seed: int, fraction: float = 0.1):
-    return (F.abs(F.xxhash64(F.lit(seed + 1), *LAP_KEY)) % 1000) < int(fraction * 1000)
-
-
-def _trees(inputs: list[str], params: dict, seed: int, bins: int) -> list:
-    assembler = VectorAssembler(inputCols=[f"_n_{c}" for c in NUMERIC] + inputs, outputCol="features", handleInvalid="keep")
-    return [assembler, GBTRegressor(featuresCol="features", labelCol="label", seed=seed, maxBins=bins,
-                                    validationIndicatorCol="_early_stop", **{**TREES, **params})]
-
+    return F.pmod(F.xxhash64(F.lit(seed + 1), *LAP_KEY), F.lit(1000)) < int(fraction * 1000)
 
-def _indexers() -> list[StringIndexer]:
-    return [StringIndexer(inputCol=c, outputCol=f"_{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc") for c in CATEGORICAL]
 
+def _with_fold_roles(tune: DataFrame, n_splits: int, seed: int) -> DataFrame:
+    """Tuning rows with ``roles``: what each fold does with the row, and last what the final fit on all rows does."""
+    folds = time_series_folds(tune, n_splits).groupBy(*LAP_KEY).agg(*[
+        F.max(F.when(F.col("fold") == j, F.when(F.col("role") == "train", TRAIN).otherwise(VALIDATE))).alias(f"_f{j}") for j in range(n_splits)])
+    learn = F.when(_early_stop_flag(seed), STOP).otherwise(TRAIN)
+    roles = [F.when(F.col(f"_f{j}") == TRAIN, learn).otherwise(F.coalesce(f"_f{j}", F.lit(0))) for j in range(n_splits)]
+    return tune.join(folds, LAP_KEY, "left").withColumn("roles", F.array(*roles, learn)).withColumn("race", F.xxhash64(*RACE))
 
-def _depth_pipeline(params: dict, seed: int, bins: int) -> Pipeline:
-    """Boosted trees over numerics and ordinal category codes used as plain numbers."""
-    # An expression carries no column metadata, which would mark the codes as categories.
-    codes = ", ".join(f"_{c}_idx + 0.0D AS _{c}_code" for c in CATEGORICAL)
-    plain = SQLTransformer(statement=f"SELECT *, {codes} FROM __THIS__")
-    return Pipeline(stages=[*_indexers(), plain, *_trees([f"_{c}_code" for c in CATEGORICAL], params, seed, bins)])
-
-
-def _categorical_pipeline(params: dict, seed: int, bins: int) -> Pipeline:
-    """Boosted trees with the three text features declared categorical (nominal indices)."""
-    return Pipeline(stages=[*_indexers(), *_trees([f"_{c}_idx" for c in CATEGORICAL], params, seed, bins)])
 
+SEARCH_SCHEMA = "setting string, mean_mae double, folds bigint, selected boolean"
 
-def _prepared(frame: DataFrame, seed: int) -> DataFrame:
-    return frame.withColumns({f"_n_{c}": F.coalesce(F.col(c).cast("double"), F.lit(MISSING)) for c in NUMERIC}) \
-        .withColumn("_early_stop", _early_stop_flag(seed))
 
+def grid_search(frame: DataFrame, roles: DataFrame, grids: dict[str, dict] | None = None, seed: int = 42,
+                n_splits: int = 3) -> dict[str, tuple[DataFrame, BoostedTrees | None]]:
+    """Scores and refitted best model of each grid, by its kind: ``depth`` or ``categorical``.
 
-def _fold_errors(frame: DataFrame, folds: DataFrame, pipeline: Pipeline, n_splits: int) -> DataFrame:
-    """MAE per (race, fold) of one candidate, each fold trained on its pooled training rows."""
-    out = None
-    for j in range(n_splits):
-        fold = folds.filter(F.col("fold") == j)
-        train = frame.join(fold.filter(F.col("role") == "train").select(*LAP_KEY), LAP_KEY, "left_semi")
-        valid = frame.join(fold.filter(F.col("role") == "validation").select(*LAP_KEY), LAP_KEY, "left_semi")
-        if train.limit(1).count() == 0 or valid.limit(1).count() == 0:
-            continue
-        model = pipeline.fit(train)
-        err = (model.transform(valid).groupBy(*RACE)
-               .agg(F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("mae"))
-               .withColumn("fold", F.lit(j)))
-        out = err if out is None else out.unionByName(err)
+    A setting's score is its mean error over races and folds. All settings and folds
+    grow together. Settings that differ only in their rounds share one fit, since a
+    shorter model is the beginning of the longer one. Without validation rows there
+    are no scores and no model.
+    """
+    spark = frame.sparkSession
+    grids = grids or {"depth": DEPTH_GRID, "categorical": CATEGORICAL_GRID}
+    tune = with_roles(frame, roles).filter(F.col("role") == "tune")
+    encoding = Encoding.learn(tune, NUMERIC, CATEGORICAL)
+    rows = binned(_with_fold_roles(tune, n_splits, seed), encoding, "race")
+    folded = rows.where(F.substring("roles", 1, n_splits) != F.lit(bytes(n_splits)))
+    start = rows.agg(F.avg("label")).first()[0]
+    settings = {(kind, name): s for kind, grid in grids.items() for name, s in _grid(grid, kind == "categorical").items()}
+    longest: dict[Settings, int] = {}
+    for s in settings.values():
+        base = replace(s, rounds=0)
+        longest[base] = max(s.rounds, longest.get(base, 0))
+    scores: dict[int, tuple[float, int]] = {}
+    if start is not None and not folded.isEmpty():
+        fits = {(base, j): Fit(replace(base, rounds=most), j) for base, most in longest.items() for j in range(n_splits)}
+        boost(rows, list(fits.values()), encoding.nominal, start, seed)
+        candidates = []
+        for s in settings.values():
+            for j in range(n_splits):
+                fit = fits[replace(s, rounds=0), j]
+                candidates.append((j, fit.trees[:fit.best_size(s.rounds)]))
+        errors = validation_errors(rows, candidates, start).groupBy((F.col("candidate") / n_splits).cast("int").alias("setting"))
+        scores = {r.setting: (r.mae, r.n) for r in errors.agg(F.avg("mae").alias("mae"), F.count(F.lit(1)).alias("n")).collect()}
+    found = dict(zip(settings, (scores.get(i, (None, 0)) for i in range(len(settings)))))
+    best = {kind: min(((v[0], name) for (k, name), v in found.items() if k == kind and v[0] is not None), default=(None, None))[1] for kind in grids}
+    final = {kind: Fit(settings[kind, name], n_splits) for kind, name in best.items() if name}
+    if final:
+        boost(rows, list(final.values()), encoding.nominal, start, seed)
+    out = {}
+    for kind in grids:
+        table = [(name, *v, name == best[kind]) for (k, name), v in found.items() if k == kind]
+        fit = final.get(kind)
+        model = BoostedTrees(fit.settings, encoding, start, fit.trees[:fit.best_size(fit.settings.rounds)]) if fit else None
+        out[kind] = spark.createDataFrame(table, SEARCH_SCHEMA), model
     return out
 
 
-SEARCH_SCHEMA = "setting string, mean_mae double, folds bigint, selected boolean"
-
-
-def grid_search(frame: DataFrame, roles: DataFrame, kind: str = "depth", grid: dict | None = None,
-                seed: int = 42, n_splits: int = 3):
-    """Score every grid setting by its mean per-(race, fold) MAE; return (scores, best refitted model)."""
-    spark = frame.sparkSession
-    grid = grid or (DEPTH_GRID if kind == "depth" else CATEGORICAL_GRID)
-    build = _depth_pipeline if kind == "depth" else _categorical_pipeline
-    tune = _prepared(with_roles(frame, roles).filter(F.col("role") == "tune"), seed).cache()
-    folds = time_series_folds(tune, n_splits).cache()
-    # A tree needs a bin for every category, the one for unknown values included.
-    count, *categories = tune.agg(F.count(F.lit(1)), *[F.countDistinct(c) for c in CATEGORICAL]).first()
-    bins = max(32, 1 + max(categories))
-    rows = []
-    for params in _grid(grid):
-        errors = _fold_errors(tune, folds, build(params, seed, bins), n_splits) if count else None
-        score = errors.agg(F.avg("mae"), F.count(F.lit(1))).first() if errors is not None else (None, 0)
-        rows.append([",".join(f"{k}={v}" for k, v in params.items()), *score, params])
-    scored = [r for r in rows if r[1] is not None]
-    best = min(scored, key=lambda r: r[1]) if scored else None
-    table = spark.createDataFrame([(r[0], r[1], r[2], r is best) for r in rows], SEARCH_SCHEMA)
-    model = build(best[3], seed, bins).fit(tune) if best is not None else None
-    return table, model
-
-
-def holdout_scores(frame: DataFrame, roles: DataFrame, depth_model, categorical_model) -> DataFrame:
-    """MAE on held-out races of both tree models, their 50/50 blend and a previous-lap baseline."""
-    spark = frame.sparkSession
-    held = _prepared(with_roles(frame, roles).filter(F.col("role") == "holdout"), 0)
-    schema = "model string, mae double, rows bigint"
-    if depth_model is None or categorical_model is None:
-        base = held.agg(F.avg(F.abs(F.col("LapTime_lag1") - F.col("label"))).alias("mae"),
-                        F.count(F.lit(1)).alias("rows"))
-        return base.select(F.lit("previous_lap").alias("model"), "mae", "rows")
-    a = depth_model.transform(held).select(*LAP_KEY, "label", "LapTime_lag1", F.col("prediction").alias("_a"))
-    b = categorical_model.transform(held).select(*LAP_KEY, F.col("prediction").alias("_b"))
-    both = a.join(b, LAP_KEY)
-
-    def err(p):
-        return F.avg(F.abs(p - F.col("label")))
-
-    r = both.agg(err(F.col("_a")).alias("depth"), err(F.col("_b")).alias("categorical"),
-                 err((F.col("_a") + F.col("_b")) / 2).alias("blend"),
-                 err(F.col("LapTime_lag1")).alias("previous_lap"), F.count(F.lit(1)).alias("n")).first()
-    return spark.createDataFrame([("gbt_depth", r.depth, r.n), ("gbt_categorical", r.categorical, r.n),
-                                  ("blend", r.blend, r.n), ("previous_lap", r.previous_lap, r.n)], schema)
+def holdout_scores(frame: DataFrame, roles: DataFrame, depth_model: BoostedTrees | None, categorical_model: BoostedTrees | None) -> DataFrame:
+    """MAE on held-out races of both tree models, their 50/50 blend and a previous-lap baseline; without models the baseline alone."""
+    held = with_roles(frame, roles).filter(F.col("role") == "holdout")
+    guesses = {"previous_lap": F.col("LapTime_lag1")}
+    if depth_model and categorical_model:
+        held = categorical_model.predict(depth_model.predict(held, "_depth"), "_categorical")
+        guesses = {"gbt_depth": F.col("_depth"), "gbt_categorical": F.col("_categorical"),
+                   "blend": (F.col("_depth") + F.col("_categorical")) / 2, **guesses}
+    each = F.array(*[F.struct(F.lit(name).alias("model"), F.abs(guess - F.col("label")).alias("missed")) for name, guess in guesses.items()])
+    return (held.select(F.explode(each).alias("_m")).groupBy("_m.model")
+            .agg(F.avg("_m.missed").alias("mae"), F.count(F.lit(1)).alias("rows")))
 
 
 def sequence_forecast(scaled: DataFrame, roles: DataFrame, split: DataFrame, seed: int = 42,
-                      max_iter: int = 100) -> tuple[DataFrame, object]:
-    """Next-lap-time model on flattened five-lap windows, absolute loss and early stopping.
+                      max_iter: int = 200) -> tuple[DataFrame, LapForecaster | None]:
+    """Errors of a recurrent next-lap-time model by split (train, validation, holdout), and the fitted model.
 
-    Returns the validation and hold-out MAE table and the fitted model.
+    Missing values of a window count as average ones. Without training windows there are no errors and no model.
     """
-    spark = scaled.sparkSession
-    data = (scaled.join(roles, LAP_KEY)
-            .withColumn("features", array_to_vector(
-                F.transform(F.flatten("seq"), lambda v: F.coalesce(v, F.lit(MISSING))))))
-    tune = data.filter(F.col("role") == "tune").join(split.withColumnRenamed("role", "_split"), LAP_KEY)
-    tune = tune.withColumn("_early_stop", F.col("_split") == "validation").cache()
-    schema = "split string, mae double, rows bigint"
-    if tune.filter(~F.col("_early_stop")).limit(1).count() == 0:
-        return spark.createDataFrame([], schema), None
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", lossType="absolute", maxIter=max_iter,
-                       maxDepth=5, stepSize=0.1, seed=seed, validationIndicatorCol="_early_stop")
-    model = gbt.fit(tune)
-    scored = model.transform(data.join(split.withColumnRenamed("role", "_split"), LAP_KEY, "left"))
-    part = (F.when(F.col("role") == "holdout", "holdout")
-            .when(F.col("_split") == "validation", "validation").otherwise("train"))
-    out = (scored.withColumn("split", part).groupBy("split")
-           .agg(F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("mae"), F.count(F.lit(1)).alias("rows")))
-    return out, model
+    steps = F.transform(F.flatten("seq"), lambda v: F.coalesce(F.nanvl(v, F.lit(0.0)), F.lit(0.0)))
+    data = (scaled.join(roles, LAP_KEY).join(split.withColumnRenamed("role", "_split"), LAP_KEY, "left")
+            .select(*LAP_KEY, "label", steps.alias("steps"), F.when(F.col("role") == "holdout", "holdout").otherwise(F.col("_split")).alias("split")))
+    tune = data.where("split in ('train', 'validation')").withColumn("validation", F.col("split") == "validation")
+    model = fit_forecaster(tune, len(SEQUENCE_FEATURES), seed, max_iter)
+    if model is None:
+        return scaled.sparkSession.createDataFrame([], "split string, mae double, rows bigint"), None
+    missed = F.abs(F.col("prediction") - F.col("label"))
+    return model.predict(data).groupBy("split").agg(F.avg(missed).alias("mae"), F.count(F.lit(1)).alias("rows")), model

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.operators import prediction as pr
+from pitwall.operators import recurrent
 from pitwall.plans import prediction as plan
 from tests.oracle import assert_same
 
@@ -79,19 +80,48 @@ def test_sequences_scaling_and_split(spark, frame_roles):
     assert split.exceptAll(again).count() == 0
 
 
-def test_models_run_on_small_grids(spark, frame_roles):
+def test_tree_models_forecast_held_out_races(frame_roles):
     frame, roles = frame_roles
-    small_depth = {"maxDepth": [2, 3], "maxIter": [5]}
-    table, depth_model = pr.grid_search(frame, roles, "depth", small_depth)
-    rows = table.collect()
-    assert len(rows) == 2 and rows[0].mean_mae != rows[1].mean_mae and rows[0].folds > 0
-    small_cat = {"maxDepth": [3], "maxIter": [5]}
-    _, cat_model = pr.grid_search(frame, roles, "categorical", small_cat)
-    scores = {r.model: r.mae for r in pr.holdout_scores(frame, roles, depth_model, cat_model).collect()}
+    found = pr.grid_search(frame, roles, {"depth": {"rate": [0.3], "depth": [2, 4], "rounds": [4, 12]}, "categorical": {"rate": [0.3], "leaves": [12], "rounds": [12]}})
+    table, depth_model = found["depth"]
+    rows = {r.setting: r for r in table.collect()}
+    assert len({r.mean_mae for r in rows.values()}) == 4 and all(r.folds > 0 for r in rows.values())
+    assert [r.setting for r in rows.values() if r.selected] == [min(rows.values(), key=lambda r: r.mean_mae).setting]
+    assert rows["rate=0.3,depth=4,rounds=12"].mean_mae < rows["rate=0.3,depth=2,rounds=4"].mean_mae
+    scores = {r.model: r.mae for r in pr.holdout_scores(frame, roles, depth_model, found["categorical"][1]).collect()}
     assert set(scores) == {"gbt_depth", "gbt_categorical", "blend", "previous_lap"}
-    assert all(v is not None and v >= 0 for v in scores.values())
+    pdf = depth_model.predict(frame.join(roles.where("role = 'holdout'"), KEY)).toPandas()
+    assert scores["gbt_depth"] == pytest.approx((pdf.prediction - pdf.label).abs().mean())
+    assert scores["blend"] <= max(scores["gbt_depth"], scores["gbt_categorical"])
+    assert max(scores["gbt_depth"], scores["gbt_categorical"]) < 2.0
+
+
+def test_searches_without_rows(frame_roles):
+    frame, roles = frame_roles
+    found = pr.grid_search(frame.limit(0), roles, {"depth": {"depth": [2]}})
+    assert [(r.mean_mae, r.folds, r.selected) for r in found["depth"][0].collect()] == [(None, 0, False)]
+    assert found["depth"][1] is None
+    assert [r.model for r in pr.holdout_scores(frame, roles, None, None).collect()] == ["previous_lap"]
+
+
+def test_network_beats_the_previous_lap(frame_roles):
+    frame, roles = frame_roles
     seqs = pr.sequence_scaling(pr.lap_sequences(frame, pr.compound_codes(frame)), roles).cache()
     tune = seqs.join(roles.filter(F.col("role") == "tune"), KEY, "left_semi")
-    out, _ = pr.sequence_forecast(seqs, roles, pr.sequence_split(tune), max_iter=5)
-    got = {r.split: r.mae for r in out.collect()}
-    assert set(got) == {"train", "validation", "holdout"}
+    out, model = pr.sequence_forecast(seqs, roles, pr.sequence_split(tune), max_iter=120)
+    got = {r.split: (r.mae, r.rows) for r in out.collect()}
+    held = seqs.select(*KEY).join(frame, KEY).join(roles.where("role = 'holdout'"), KEY)
+    naive, n = held.agg(F.avg(F.abs(F.col("LapTime_lag1") - F.col("label"))), F.count("*")).first()
+    assert set(got) == {"train", "validation", "holdout"} and got["holdout"][1] == n
+    print(got, naive)
+    assert got["holdout"][0] < naive
+
+
+def test_network_gradient_equals_differences():
+    rng = np.random.default_rng(1)
+    weights = rng.normal(0, 0.3, sum(int(np.prod(s)) for s in recurrent.shapes(3).values()))
+    laps, target = rng.normal(size=(4, 5, 3)), rng.normal(size=4) + 5
+    for i, slope in enumerate(recurrent.gradient(weights, laps, target)):
+        step = np.eye(len(weights))[i] * 1e-6
+        up, down = (np.abs(recurrent.forward(weights + s, laps)[0] - target).sum() for s in (step, -step))
+        assert slope == pytest.approx((up - down) / 2e-6, abs=1e-5)
