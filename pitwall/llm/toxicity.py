@@ -24,9 +24,17 @@ from pitwall.llm.words import Block, mix, word_blocks
 WINDOW, STRIDE, HIDDEN, INPUTS = 64, 48, 8, 4
 TABLE_LOG2 = 18
 #: Most labelled texts of each class that are learned from.
-TEXTS_PER_CLASS = 800
+TEXTS_PER_CLASS = 2000
 STEPS, STEP_TEXTS, RATE, SEED = 200, 64, 0.02, 42
 REJECT = 0.7
+#: Texts with the usual share of toxic ones that every entry is taken to have been in before counting.
+PRIOR_TEXTS = 2
+#: Odds within so many standard errors of even count as chance.
+STANDARD_ERRORS = 2
+#: One text in so many sets the level of the scores instead of training the network.
+HELD_BACK = 5
+#: Share of clean texts that may score ``REJECT`` or more.
+CLEAN_REJECTED = 0.01
 
 _FOLD = np.where(WORDS.is_word, np.arange(256), 0x20).astype(np.uint64)
 _FOLD[ord("A"):ord("Z") + 1] += 32
@@ -58,9 +66,11 @@ class Vocabulary:
 
 
 def _marks(toxic: np.ndarray, clean: np.ndarray, texts: tuple[int, int]) -> np.ndarray:
-    """From -1 to 1: how far the toxic texts with an entry exceed what its frequency alone would give."""
-    expected = (toxic + clean) * texts[0] / max(1, sum(texts))
-    return np.tanh((toxic - expected) / np.sqrt(expected + 1) / 3).astype(np.float32)
+    """From -1 to 1: log odds of an entry in toxic against clean texts, less what chance alone often gives."""
+    prior = PRIOR_TEXTS * np.array(texts) / max(1, sum(texts)) + 1e-9
+    odds = np.log((toxic + prior[0]) / (texts[0] + 1e-9)) - np.log((clean + prior[1]) / (texts[1] + 1e-9))
+    chance = STANDARD_ERRORS * np.sqrt(1 / (toxic + prior[0]) + 1 / (clean + prior[1]))
+    return (np.sign(odds) * np.tanh(np.maximum(np.abs(odds) - chance, 0))).astype(np.float32)
 
 
 @dataclass
@@ -167,11 +177,21 @@ def _start(rng: np.random.Generator) -> dict[str, np.ndarray]:
             "a": small(2 * HIDDEN), "o": small(2 * HIDDEN), "bias": np.zeros(1)}
 
 
+def _limit(weights: dict[str, np.ndarray], held: list[tuple[np.ndarray, np.ndarray, float]]) -> float:
+    """The logit that few clean texts reach; half way to the toxic ones where both are well apart."""
+    logits = {kind: [forward(weights, inputs, real)[0].max() for inputs, real, toxic in held if toxic == kind] for kind in (0, 1)}
+    if not logits[0]:
+        return np.log(REJECT / (1 - REJECT))
+    clean = np.quantile(logits[0], 1 - CLEAN_REJECTED)
+    return max(clean, (clean + np.quantile(logits[1], 0.1)) / 2) if logits[1] else clean
+
+
 def fit_toxicity(texts: list[str], toxic: list[int]) -> ToxicityModel:
     """Learn marks of words and character runs, then the network.
 
     While the network is trained, each half of the texts sees marks counted on
-    the other half, so it learns how far marks hold for unseen texts.
+    the other half, so it learns how far marks hold for unseen texts. Texts held back
+    from the network then set the level of its scores.
     """
     rng, labels = np.random.default_rng(SEED), np.array(toxic, bool)
     blocks = [next(word_blocks(pa.array([t]), WORDS)) for t in texts]
@@ -191,6 +211,8 @@ def fit_toxicity(texts: list[str], toxic: list[int]) -> ToxicityModel:
         if len(block.starts):
             index, _ = windows(block.rows)
             ready.append((features(block, *tables[side])[index.T], index.T >= 0, float(label)))
+    turn = rng.permutation(len(ready)) % HELD_BACK
+    held, ready = [r for r, t in zip(ready, turn, strict=True) if not t], [r for r, t in zip(ready, turn, strict=True) if t]
     weights = {k: v.astype(np.float32) for k, v in _start(rng).items()}
     moment = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in weights.items()}
     share = np.clip(np.mean([r[2] for r in ready]) if ready else 0.5, 0.01, 0.99)
@@ -214,6 +236,7 @@ def fit_toxicity(texts: list[str], toxic: list[int]) -> ToxicityModel:
                 first += 0.1 * (grad - first)
                 second += 0.001 * (grad ** 2 - second)
                 weights[name] -= RATE * first / (1 - 0.9 ** step) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
+    weights["bias"] += np.log(REJECT / (1 - REJECT)) - _limit(weights, held)
     final = [_marks(counts[:, 1, k].sum(axis=0), counts[:, 0, k].sum(axis=0), (int(labels.sum()), int((~labels).sum()))) for k in (0, 1)]
     return ToxicityModel(*final, {k: v.astype(np.float32) for k, v in weights.items()})
 
