@@ -5,12 +5,16 @@ three quarters of their union. The steps are
 
 1. one signature per document (``superminhash``) and one key per band of it;
 2. documents with equal sets fall into one class, and one member stands for it;
-3. representatives that share a band key form a candidate cluster, closed over
-   all keys, so every link that banding can see lies inside one cluster;
-4. each cluster's whole shingle sets are compared exactly, in pairs of blocks of
-   bounded size, and every block pair reports a spanning forest of its links;
+3. every representative is compared with the smallest id that shares a band key
+   with it, which joins most groups of copies with one comparison for each copy;
+4. a band key whose documents are still in several groups has them compared with
+   each other, in pairs of blocks of bounded size, but no two blocks of its
+   largest group: their documents are joined already;
 5. the links' connected components are the groups.
 
+All comparisons take whole shingle sets. Documents meet only under a key that
+both have, so a long chain of loosely similar documents costs as much as its links.
+
 With 32 bands of 5 slots, two documents at the threshold itself share no key
 with a probability of about 2 in 10,000; above it this falls quickly.
 """
@@ -21,18 +25,19 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.components import connected_components
 from pitwall.llm.superminhash import band_keys, signatures
 from pitwall.llm.tables import batch_of, complete_groups, lists_of, map_batches
 from pitwall.llm.words import SPACES, Alphabet, Block, window_hashes, word_blocks
-from pitwall.session import ship_package, stored
+from pitwall.session import stored
 
 WORDS = Alphabet.of(SPACES, fold_case=True)
 BANDS, SLOTS_PER_BAND = 32, 5
-BLOCK_DOCUMENTS, BLOCK_SHINGLES = 64, 1 << 20
+#: Most documents compared in pairs and most compared with one other in a task's block, and most shingles of either, on average.
+BLOCK_DOCUMENTS, STAR_DOCUMENTS, BLOCK_SHINGLES = 64, 4096, 1 << 20
 
 
 def shingle_sets(block: Block, width: int) -> list[np.ndarray]:
@@ -65,9 +70,7 @@ def _sets(width: int):
     def step(batch: pa.RecordBatch):
         for block in word_blocks(batch.column("text"), WORDS):
             sets = shingle_sets(block, width)
-            kept = [batch.column(c).slice(block.first, len(sets)) for c in ("id", "cluster", "blocks")]
-            yield batch_of(id=kept[0], cluster=kept[1], blocks=kept[2],
-                           shingles=pa.array([s.tobytes() for s in sets], pa.binary()))
+            yield batch_of(id=batch.column("id").slice(block.first, len(sets)), shingles=pa.array([s.tobytes() for s in sets], pa.binary()))
     return step
 
 
@@ -103,17 +106,30 @@ def forest(linked: np.ndarray) -> list[tuple[int, int]]:
     return links
 
 
+def linked_to(center: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of the sets share at least ``percent`` of their union with the sorted set ``center``."""
+    sizes = np.array([len(s) for s in sets])
+    values, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    found = center[np.minimum(np.searchsorted(center, values), len(center) - 1)] == values
+    common = np.bincount(owner[found], minlength=len(sets))
+    return np.flatnonzero(100 * common >= percent * (len(center) + sizes - common))
+
+
 def _verify(percent: int):
+    """Links within every group: of its centers with all others, or of all with each other if it has no center."""
     def run(batches):
         for table in complete_groups(batches, "group"):
             table = table.combine_chunks()
-            group = table["group"].to_numpy()
+            group, center = table["group"].to_numpy(), table["center"].to_numpy()
             edges = np.concatenate([[0], np.flatnonzero(np.diff(group)) + 1, [len(group)]])
             blobs, left, right = table["shingles"], [], []
             for start, end in zip(edges[:-1], edges[1:], strict=True):
                 if end - start > 1:
                     sets = [np.frombuffer(b.as_py(), np.uint64) for b in blobs[start:end]]
-                    for a, b in forest(linked_pairs(sets, percent)):
+                    centers = np.flatnonzero(center[start:end])
+                    links = ([(a, b) for b in centers for a in linked_to(sets[b], sets, percent)] if len(centers)
+                             else forest(linked_pairs(sets, percent)))
+                    for a, b in links:
                         left.append(start + a)
                         right.append(start + b)
             ids = table["id"].combine_chunks()
@@ -121,6 +137,55 @@ def _verify(percent: int):
     return run
 
 
+def _blocks(documents: Column, shingles: Column, most: int) -> Column:
+    return F.ceil(F.greatest(documents / most, shingles / BLOCK_SHINGLES)).cast("long")
+
+
+def _own(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("id"), blocks)
+
+
+def star_groups(candidates: DataFrame) -> DataFrame:
+    """Columns ``id``, ``group`` and ``center``: every candidate beside its ``first``, which visits each block of its followers."""
+    stars = stored(candidates.where("id != first").groupBy("first")
+                   .agg(_blocks(F.count("*"), F.sum("n_shingles"), STAR_DOCUMENTS).alias("blocks")), "stars")
+    followers = candidates.where("id != first").join(stars, "first").select("id", F.xxhash64("first", _own(F.col("blocks"))).alias("group"), F.lit(False).alias("center"))
+    centers = (stars.select("first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+               .select(F.col("first").alias("id"), F.xxhash64("first", "block").alias("group"), F.lit(True).alias("center")))
+    return followers.union(centers)
+
+
+def open_groups(candidates: DataFrame, linked: DataFrame) -> DataFrame:
+    """Columns ``id``, ``group`` and ``center``: documents that share a band key but are not all joined by ``linked`` yet.
+
+    Any two documents of such a key meet in a group unless both are in the
+    key's largest component. Keys with the same documents count once.
+    """
+    placed = (candidates.join(linked.withColumnRenamed("node", "id"), "id", "left")
+              .select("id", "first", "n_shingles", F.coalesce("component", "id").alias("component"), F.explode("keys").alias("key")))
+    parts = placed.groupBy("key", "component").agg(
+        F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"), F.min("id").alias("low"), F.max(F.struct("id", "first")).alias("high"),
+        F.bit_xor(F.xxhash64("id")).alias("one"), F.bit_xor(F.xxhash64(F.lit(1), "id")).alias("two"))
+    keys = parts.groupBy("key").agg(
+        F.count("*").alias("parts"), F.sum("n").alias("n"), F.sum("shingles").alias("shingles"), F.max(F.struct("n", "component", "shingles")).alias("top"),
+        F.min("low").alias("low"), F.max("high").alias("high"), F.bit_xor("one").alias("one"), F.bit_xor("two").alias("two"))
+    # Two documents of which one is the other's first have been compared.
+    unsettled = keys.where("parts > 1 and not (n = 2 and high.first = low)")
+    rest = _blocks(F.col("n") - F.col("top.n"), F.col("shingles") - F.col("top.shingles"), BLOCK_DOCUMENTS)
+    blocks = stored(unsettled.groupBy("n", "one", "two").agg(F.min(F.struct("key", "top", "shingles")).alias("one_key")).select("n", "one_key.*")
+                    .select("key", F.col("top.component").alias("top"), _blocks(F.col("top.n"), F.col("top.shingles"), BLOCK_DOCUMENTS).alias("top_blocks"),
+                            rest.alias("rest_blocks")), "open-keys")
+    every = lambda name: F.sequence(F.lit(0).cast("long"), F.col(name) - 1)
+    own_top, own = _own(F.col("top_blocks")), _own(F.col("rest_blocks"))
+    with_rest = F.transform(every("rest_blocks"), lambda other: F.xxhash64("key", own_top, other))
+    with_top = F.transform(every("top_blocks"), lambda other: F.xxhash64("key", other, own))
+    among_rest = F.transform(F.filter(every("rest_blocks"), lambda other: other != own),
+                             lambda other: F.xxhash64("key", -1 - F.least(own, other), F.greatest(own, other)))
+    return (placed.join(blocks, "key")
+            .select("id", F.explode(F.when(F.col("component") == F.col("top"), with_rest).otherwise(F.concat(with_top, among_rest))).alias("group"),
+                    F.lit(False).alias("center")))
+
+
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                     percent: int = 75) -> DataFrame:
     """Columns id, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``documents``.
@@ -137,23 +202,17 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
                                    f"id {id_type}, n_shingles long, set_key binary, bands array<long>"), "signatures")
     classes = stored(described.where("id is not null and set_key is not null").groupBy("set_key")
                      .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")), "classes")
-    keys = classes.select("id", F.explode("bands").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    clusters = connected_components(keys.join(shared, "key").select("id", "first"), "id", "first")
-    members = clusters.union(clusters.select("component", "component").distinct()).toDF("id", "cluster")
-    members = members.join(classes.select("id", "n_shingles"), "id")
-    sizes = members.groupBy("cluster").agg(F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS,
-                                                            F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
-    members = members.join(sizes, "cluster").select("id", "cluster", "blocks")
-    sets = map_batches(ids.join(members, "id"), _sets(width),
-                       f"id {id_type}, cluster {id_type}, blocks long, shingles binary")
-    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    pairs = (sets.select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-             .select(F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "id", "shingles"))
-    ship_package(documents.sparkSession)
-    links = (pairs.repartition("group").sortWithinPartitions("group")
-             .mapInArrow(_verify(percent), f"a {id_type}, b {id_type}"))
-    groups = connected_components(links, "a", "b")
+    keys = classes.select("id", "n_shingles", F.explode("bands").alias("key"))
+    shared = stored(keys.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "shared-keys")
+    candidates = stored(keys.join(shared, "key").groupBy("id").agg(F.max("n_shingles").alias("n_shingles"), F.min("first").alias("first"),
+                                                                   F.collect_set("key").alias("keys")), "candidates")
+    sets = stored(map_batches(ids.join(candidates.select("id"), "id", "left_semi"), _sets(width), f"id {id_type}, shingles binary"), "sets")
+
+    def links(groups: DataFrame) -> DataFrame:
+        return (sets.join(groups, "id").select("group", "center", "id", "shingles").repartition("group").sortWithinPartitions("group")
+                .mapInArrow(_verify(percent), f"a {id_type}, b {id_type}"))
+    joined = connected_components(links(star_groups(candidates)), "a", "b")
+    groups = connected_components(links(open_groups(candidates, joined)).union(joined), "a", "b")
     named = (classes.select("set_key", F.col("id").alias("node")).join(groups, "node", "left")
              .select("set_key", F.coalesce("component", "node").alias("component")))
     return (described.select("id", "n_shingles", "set_key").join(named, "set_key", "left")

@@ -216,3 +216,61 @@ def test_gradients_of_the_network():
         moved[name][at] += 1e-5
         rise = (toxicity.forward(moved, inputs, real)[0] - toxicity.forward(weights, inputs, real)[0]) @ error / 1e-5
         assert rise == pytest.approx(grads[name][at], rel=1e-3, abs=1e-6)
+
+
+def near_groups(texts):
+    """Brute force: the smallest id that links lead to, for every text."""
+    sets = {}
+    for i, text in texts:
+        words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        sets[i] = {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
+    root = {i: i for i in sets}
+
+    def top(i):
+        return i if root[i] == i else top(root[i])
+    for a, b in itertools.combinations(sets, 2):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+            low, high = sorted((top(a), top(b)))
+            root[high] = low
+    return {i: top(i) for i in sets}
+
+
+@pytest.mark.parametrize("block", [64, 2])
+def test_loosely_similar_texts_equal_brute_force(spark, monkeypatch, block):
+    """Invented texts that share from half to nearly all of their words, as chains and as copies of one text."""
+    monkeypatch.setattr(near_text, "BLOCK_DOCUMENTS", block)
+    monkeypatch.setattr(near_text, "STAR_DOCUMENTS", block)
+    rng = np.random.default_rng(11)
+    texts = [" ".join(f"c{step}w{i}" for i in range(k * step, k * step + 100)) for step in (9, 14, 20) for k in range(25)]
+    base = [f"b{i}" for i in range(120)]
+    for changes in (1, 2, 4, 6) * 12:
+        words = list(base)
+        for at in rng.integers(0, 120, changes):
+            words[at] = f"x{rng.integers(1 << 40)}"
+        texts.append(" ".join(words))
+    texts = [(int(i), t) for i, t in zip(rng.permutation(len(texts)), texts, strict=True)]
+    want = near_groups(texts)
+    assert 20 < len(set(want.values())) < 100
+    got = near_text.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == want
+
+
+def test_a_chain_is_compared_link_by_link(spark):
+    """10,000 candidates, each sharing a key with the next: nobody meets more than its neighbours."""
+    ids = spark.range(10_000)
+    chain = ids.select("id", F.greatest(F.col("id") - 1, F.lit(0)).alias("first"), F.lit(100).alias("n_shingles"),
+                       F.array(F.col("id"), F.col("id") + 1).alias("keys"))
+    assert near_text.star_groups(chain).count() == 2 * 9_999
+    nothing = spark.createDataFrame([], "node long, component long")
+    assert near_text.open_groups(chain, nothing).count() == 0
+    far = chain.withColumn("first", F.lit(0).cast("long"))
+    sizes = near_text.open_groups(far, nothing).groupBy("group").count()
+    assert sizes.agg(F.max("count"), F.sum("count")).first()[:] == (2, 2 * 9_998)
+
+
+def test_joined_documents_are_not_compared_again(spark):
+    """One key with 5,000 documents, all but one joined: each meets only that one."""
+    rows = spark.range(5_000).select("id", F.lit(0).cast("long").alias("first"), F.lit(100).alias("n_shingles"), F.array(F.lit(7)).alias("keys"))
+    joined = spark.range(1, 4_999).select(F.col("id").alias("node"), F.lit(0).cast("long").alias("component"))
+    groups = near_text.open_groups(rows, joined)
+    assert groups.where("id < 4999").count() == 4_999 and groups.where("id = 4999").count() == groups.select("group").distinct().count() < 100
