@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.llm.tables import batch_of, map_batches
@@ -75,12 +75,15 @@ def fit_language(texts: list[str], labels: list[str]) -> LanguageModel:
 
 
 def sample_by_class(rows: DataFrame, id_col: str, class_col: str, most: int) -> DataFrame:
-    """Ids of up to ``most`` rows of each class, those with the smallest hashes. Classes must be few."""
-    classes = [r[0] for r in rows.select(class_col).where(F.col(class_col).isNotNull()).distinct().collect()]
-    parts = [rows.where(F.col(class_col) == c).select(id_col, class_col).orderBy(F.xxhash64(id_col), id_col).limit(most) for c in sorted(classes)]
-    out = parts[0] if parts else rows.select(id_col, class_col).limit(0)
-    for part in parts[1:]:
-        out = out.union(part)
+    """Ids of up to ``most`` rows of each class, those with the smallest hashes, in one pass over the rows.
+
+    Each class is first cut down in parts, so that no task sorts a whole one.
+    """
+    order = [F.xxhash64(id_col), F.col(id_col)]
+    part = F.pmod(F.xxhash64(id_col, F.lit(1)), F.lit(64))
+    out = rows.where(F.col(class_col).isNotNull()).select(id_col, class_col)
+    for keys in ([F.col(class_col), part], [F.col(class_col)]):
+        out = out.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col("_place") <= most).drop("_place")
     return out
 
 

@@ -9,6 +9,8 @@ from pitwall.functions.ordinal import with_ordinal
 from pitwall.session import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
+#: Seeds tried for each source; the one that comes nearest to its target is used.
+SEEDS = 16
 
 
 def word_count(text: Column) -> Column:
@@ -37,6 +39,22 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, most: f
     return rows.select("source", "source_size", F.least(F.col("weight") * level, "top").alias("target"))
 
 
+def _copies(rate: Column, seed: Column) -> Column:
+    draw = F.pmod(F.xxhash64(seed, "id"), F.lit(1 << 53)) / float(1 << 53)
+    return (F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)).cast("long")
+
+
+def nearest_seeds(sized: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+    """The targets with ``rate`` and ``seed``: of ``SEEDS`` seeds the one whose draws come nearest to the source's target."""
+    rate = F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0))
+    rated = targets.select(F.col("source").alias("name"), "source_size", "target", rate.alias("rate"))
+    seeds = range(seed, seed + SEEDS)
+    taken = (sized.join(rated, F.col("source").eqNullSafe(F.col("name"))).groupBy(*rated.columns)
+             .agg(*[F.sum(F.col("size") * _copies(F.col("rate"), F.lit(s))).alias(f"taken_{s}") for s in seeds]))
+    best = F.array_min(F.array(*[F.struct(F.abs(F.col(f"taken_{s}") - F.col("target")), F.lit(s).alias("seed")) for s in seeds]))
+    return taken.select(*rated.columns, best["seed"].alias("seed"))
+
+
 def mix_sources(documents: DataFrame, weights: list[float], share: float = 1.0, most: float = 2.0, seed: int = 42,
                 id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """Columns id, ``size``, ``source_size``, ``target`` and ``copies``: how often the mix holds each document.
@@ -44,17 +62,16 @@ def mix_sources(documents: DataFrame, weights: list[float], share: float = 1.0,
     Sizes are words. All targets together are ``share`` of all words. Each
     document is taken floor(rate) times, where the rate is its source's target
     over its size, and once more with the rest as the probability; that draw
-    hashes the id with the seed, so reruns agree. Null texts have size 0, a null
-    source is a source of its own, rows that repeat an id draw alike, and other
-    columns are ignored.
+    hashes the id with a seed, so reruns agree. As chance weighs heavily on
+    sources of few documents, each source uses the best of several seeds. Null
+    texts have size 0, a null source is a source of its own, rows that repeat an
+    id draw alike, and other columns are ignored.
     """
     sized = stored(documents.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")), "sizes")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
-    rate = F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0))
-    draw = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 53)) / float(1 << 53)
-    copies = F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)
-    return (sized.join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
-            .select(F.col("id").alias(id_col), "size", "source_size", "target", copies.cast("long").alias("copies")))
+    rates = stored(nearest_seeds(sized, targets, seed), "rates")
+    return (sized.join(rates, F.col("source").eqNullSafe(F.col("name")))
+            .select(F.col("id").alias(id_col), "size", "source_size", "target", _copies(F.col("rate"), F.col("seed")).alias("copies")))
 
 
 def repeat_documents(documents: DataFrame, mix: DataFrame, id_col: str = "doc_id") -> DataFrame:

@@ -37,7 +37,7 @@ from pitwall.session import stored
 WORDS = Alphabet.of(SPACES, fold_case=True)
 BANDS, SLOTS_PER_BAND = 32, 5
 #: Most documents compared in pairs and most compared with one other in a task's block, and most shingles of either, on average.
-BLOCK_DOCUMENTS, STAR_DOCUMENTS, BLOCK_SHINGLES = 64, 4096, 1 << 20
+BLOCK_DOCUMENTS, STAR_DOCUMENTS, BLOCK_SHINGLES = 64, 512, 1 << 20
 
 
 def shingle_sets(block: Block, width: int) -> list[np.ndarray]:

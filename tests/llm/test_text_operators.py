@@ -274,3 +274,64 @@ def test_joined_documents_are_not_compared_again(spark):
     joined = spark.range(1, 4_999).select(F.col("id").alias("node"), F.lit(0).cast("long").alias("component"))
     groups = near_text.open_groups(rows, joined)
     assert groups.where("id < 4999").count() == 4_999 and groups.where("id = 4999").count() == groups.select("group").distinct().count() < 100
+
+
+def test_small_sources_come_near_their_targets(spark):
+    """Sources of 40 texts of very different length, odd rows among them; sizes and targets equal a plain computation."""
+    rng = np.random.default_rng(4)
+    names = [None, "", "a", "é", "z"]
+    texts = [(i, " \t".join(["w"] * int(rng.integers(5, 400))), names[i % 5]) for i in range(200)] + [(500, None, "a"), (501, " \n", None), (7, "x y", "empty")]
+    mix = mixing.mix_sources(spark.createDataFrame(texts, "doc_id long, text string, source string"), [5, 2, 1], 1.5)
+    sizes = Counter()
+    for _, text, source in texts:
+        sizes[source] += len(WORD.findall(text or ""))
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: (5, 2, 1)[i % 3] for i, s in enumerate(order)}
+    target, left = {}, 1.5 * sum(sizes.values())
+    while True:
+        unit = left / sum(weight[s] for s in order if s not in target)
+        above = [s for s in order if s not in target and weight[s] * unit > 2 * sizes[s]]
+        if not above:
+            break
+        target.update({s: 2.0 * sizes[s] for s in above})
+        left = 1.5 * sum(sizes.values()) - sum(target.values())
+    target.update({s: weight[s] * unit for s in order if s not in target})
+    rows = mix.collect()
+    source_of = {(i, len(WORD.findall(t or ""))): s for i, t, s in texts}
+    taken = Counter()
+    for r in rows:
+        source = source_of[r.doc_id, r.size]
+        assert r.source_size == sizes[source] and r.target == pytest.approx(target[source]) and 0 <= r.copies <= 2
+        taken[source] += r.size * r.copies
+    assert len(rows) == len(texts) and all(abs(taken[s] - target[s]) <= 0.05 * target[s] for s in order)
+    assert sorted(rows) == sorted(mix.collect())
+
+
+def test_sample_takes_the_smallest_hashes_of_each_class(spark):
+    rows = spark.range(3000).select("id", F.when(F.col("id") % 10 < 8, "big").when(F.col("id") % 10 == 8, "small").alias("name"))
+    want = {r.id for name in ("big", "small") for r in rows.where(F.col("name") == name).orderBy(F.xxhash64("id"), "id").limit(350).collect()}
+    got = language.sample_by_class(rows, "id", "name", 350).collect()
+    assert {r.id for r in got} == want and len(got) == 350 + 300
+
+
+def test_language_of_odd_rows(spark, odd_documents):
+    """Texts without a letter are undetermined; equal texts agree; every row is answered."""
+    labelled = odd_documents.withColumn("lang", F.when(F.col("doc_id") == 11, "ja").when(F.col("doc_id") < 4, "en"))
+    got = language.predict_language(odd_documents, language.train_language(labelled)).collect()
+    names = {r.doc_id: r.lang_pred for r in got}
+    assert len(got) == odd_documents.count() and [names[i] for i in (4, 5, 6)] == ["und"] * 3
+    assert names[1] == names[2] == names[3] == "en" and names[11] == "ja" and all(0 <= r.score <= 1 for r in got)
+
+
+def test_license_phrases_equal_brute_force(odd_documents, spark):
+    """Every place of the fixed phrases, found word by word, on odd rows and on texts made of the phrases' own words."""
+    phrases = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+    rng = np.random.default_rng(9)
+    parts = ["cc", "BY", "general", "public", "license", "all", "rights", "reserved", "x"]
+    texts = [(100 + i, "-".join(rng.choice(parts, 200))) for i in range(20)]
+    rows = odd_documents.select("doc_id", "text").union(spark.createDataFrame(texts, "doc_id long, text string"))
+    got = by_id(licenses.scan_licenses(rows))
+    for i, text in rows_of(rows):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        want = {(label, k) for phrase, label in phrases.items() for k in range(len(words)) if words[k:k + len(phrase.split())] == phrase.split()}
+        assert want == {(s.label, s.first_word) for s in got[i].spans or [] if s.label in phrases.values()} and got[i].n_words == len(words)
