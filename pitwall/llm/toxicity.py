@@ -243,8 +243,9 @@ def fit_toxicity(texts: list[str], toxic: list[int]) -> ToxicityModel:
 
 def train_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
                    per_class: int = TEXTS_PER_CLASS) -> ToxicityModel | None:
-    """Fit on up to ``per_class`` labelled texts of each class; None unless both classes have texts."""
-    known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("_id"), F.col(label_col).alias("_toxic"))
+    """Fit on up to ``per_class`` labelled texts of each class; None unless both classes have texts. Labels of other documents don't count."""
+    known = (labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("_id"), F.col(label_col).alias("_toxic"))
+             .join(documents.select(F.col(id_col).alias("_id")), "_id", "left_semi"))
     # At most per_class ids for each class, so this side of the join is small whatever the input.
     chosen = sample_by_class(known, "_id", "_toxic", per_class).dropDuplicates(["_id"])
     rows = (documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), F.col("id") == F.col("_id"))

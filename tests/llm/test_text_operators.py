@@ -335,3 +335,16 @@ def test_license_phrases_equal_brute_force(odd_documents, spark):
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
         want = {(label, k) for phrase, label in phrases.items() for k in range(len(words)) if words[k:k + len(phrase.split())] == phrase.split()}
         assert want == {(s.label, s.first_word) for s in got[i].spans or [] if s.label in phrases.values()} and got[i].n_words == len(words)
+
+
+def test_toxicity_learns_although_most_labels_are_of_other_documents(spark, odd_documents):
+    # Invented texts: "blarg" stands for insults.
+    texts = [(1000 + i, " ".join(f"{'blarg' if i % 2 else 'fine'}{k}" for k in range(30))) for i in range(60)]
+    labels = spark.range(3000).select((F.col("id") - 900).alias("doc_id"), (F.col("id") % 2).cast("int").alias("toxic"))
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    model = toxicity.train_toxicity(documents, labels, per_class=30)
+    got = by_id(toxicity.score_toxicity(documents, model))
+    assert all((got[i].score >= toxicity.REJECT) == bool(i % 2) for i, _ in texts)
+    odd = toxicity.score_toxicity(odd_documents, model).collect()
+    assert len(odd) == odd_documents.count() and all(0 <= r.score <= 1 for r in odd)
+    assert {r.score for r in odd if r.doc_id in (4, 5, 6)} == {0.0} and len({r.score for r in odd if r.doc_id in (1, 2)}) == 1
