@@ -22,10 +22,20 @@ RULES = ["neutralised_or_pit", "compound", "lap_time", "position", "slow_outlier
 SLOW_FACTOR = 1.10
 
 
-def race_rounds(laps: DataFrame) -> DataFrame:
-    """Round of each race: 1-based rank of its name in binary order within the season."""
-    races = laps.select(*RACE).distinct()
-    return races.withColumn("Round", F.dense_rank().over(Window.partitionBy("Season").orderBy("GrandPrix")))
+def race_rounds(laps: DataFrame, by: str = "name") -> DataFrame:
+    """Round of each race: its 1-based place within the season.
+
+    ``by="name"`` ranks the names in binary order, ``by="date"`` the starts of
+    the races' first laps. Races without a start come last; ties go by name.
+    """
+    if by == "name":
+        races, order = laps.select(*RACE).distinct(), [F.col("GrandPrix")]
+    elif by == "date":
+        races = laps.groupBy(*RACE).agg(F.min("LapStartDate").alias("_start"))
+        order = [F.col("_start").asc_nulls_last(), F.col("GrandPrix")]
+    else:
+        raise ValueError(f"races are ordered by name or date, not by {by!r}")
+    return races.withColumn("Round", F.row_number().over(Window.partitionBy("Season").orderBy(*order))).select(*RACE, "Round")
 
 
 def add_track_status_flags(laps: DataFrame, status_col: str = "TrackStatus") -> DataFrame:
@@ -46,19 +56,19 @@ def race_pct() -> F.Column:
     return F.col("LapNumber") / F.max("LapNumber").over(w(RACE))
 
 
-def add_basic_features(ingested: DataFrame) -> DataFrame:
+def add_basic_features(ingested: DataFrame, rounds_by: str = "name") -> DataFrame:
     """Add Round, stint_lap and RacePct to ingested laps (lap time in seconds is set at ingest).
 
     The race window comes first: laps that are not yet partitioned by race get
     so for it, and the stint window and the join to the rounds find them ready.
     """
     laps = ingested.withColumn("RacePct", race_pct()).withColumn("stint_lap", stint_lap())
-    return laps.join(race_rounds(ingested), RACE, "left")
+    return laps.join(race_rounds(ingested, rounds_by), RACE, "left")
 
 
-def annotate_laps(ingested: DataFrame) -> DataFrame:
+def annotate_laps(ingested: DataFrame, rounds_by: str = "name") -> DataFrame:
     """Add Round, stint_lap, RacePct and track-status flags to every ingested lap."""
-    return add_track_status_flags(add_basic_features(ingested)).select(*ANNOTATED_COLUMNS)
+    return add_track_status_flags(add_basic_features(ingested, rounds_by)).select(*ANNOTATED_COLUMNS)
 
 
 # ------------------------------------------------------------ single cleaning steps

@@ -8,9 +8,11 @@ around it is built-in aggregation.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import RACE, SLICKS
@@ -36,9 +38,13 @@ def fuel_adjusted_laps(long_stint_features: DataFrame, slopes: DataFrame) -> Dat
                     "adjusted"))
 
 
-def compound_deltas(adjusted: DataFrame) -> DataFrame:
-    """Least fuel-adjusted pace per slick and race; SOFT - MEDIUM and MEDIUM - HARD."""
-    wide = adjusted.groupBy(*RACE).pivot("Compound", SLICKS).agg(F.min("adjusted"))
+def compound_deltas(adjusted: DataFrame, pace: Callable[[str], Column] = F.min) -> DataFrame:
+    """Fuel-adjusted pace per slick and race; SOFT - MEDIUM and MEDIUM - HARD.
+
+    ``pace`` sums up the laps on a tyre: ``F.min`` compares the best laps,
+    ``F.median`` the usual ones, which one quick lap does not move.
+    """
+    wide = adjusted.groupBy(*RACE).pivot("Compound", SLICKS).agg(pace("adjusted"))
     return wide.select(*RACE, *SLICKS,
                        (F.col("SOFT") - F.col("MEDIUM")).alias("soft_minus_medium"),
                        (F.col("MEDIUM") - F.col("HARD")).alias("medium_minus_hard"))

@@ -105,6 +105,11 @@ def round_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.race_rounds(load_ingested(spark, data_dir))
 
 
+def rounds_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each race with its Round in the order in which the season was raced."""
+    return cl.race_rounds(load_ingested(spark, data_dir), by="date")
+
+
 def stint_lap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position of every ingested lap within its tyre stint."""
     laps = load_ingested(spark, data_dir)
@@ -188,6 +193,13 @@ def recent_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     return ft.recent_pace(narrow).select(*ft.LAP_KEY, "LastRacePace")
 
 
+def recent_pace_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean scaled pace of the driver's three clean laps before, with races in the order in which they were run."""
+    clean = cl.clean_laps(cl.annotate_laps(load_ingested(spark, data_dir), rounds_by="date")).clean
+    narrow = ft.scaled_lap_time(clean).select(*ft.LAP_KEY, "Season", "GrandPrix", "Round", "y")
+    return ft.recent_pace(narrow).select(*ft.LAP_KEY, "LastRacePace")
+
+
 def dirty_air(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap to the car ahead at each sector line, and the traffic flag."""
     return ft.dirty_air(load_clean(spark, data_dir)).select(*ft.LAP_KEY, "GapAhead_S1", "GapAhead_S2", "GapAhead_S3", "DirtyAir")
@@ -233,11 +245,15 @@ ingested AS (
   WHERE c.EventFormat <> 'testing'
 )"""
 
-ANNOTATED_CTE = INGESTED_CTE + """,
-rounds AS (
+ROUNDS_BY_NAME = """
   SELECT Season, GrandPrix, dense_rank() OVER (PARTITION BY Season ORDER BY GrandPrix) AS Round
-  FROM (SELECT DISTINCT Season, GrandPrix FROM ingested)
-),
+  FROM (SELECT DISTINCT Season, GrandPrix FROM ingested)"""
+ROUNDS_BY_DATE = """
+  SELECT Season, GrandPrix, row_number() OVER (PARTITION BY Season ORDER BY min(LapStartDate) NULLS LAST, GrandPrix)::INT AS Round
+  FROM ingested GROUP BY Season, GrandPrix"""
+ANNOTATED_CTE = INGESTED_CTE + f""",
+rounds AS ({ROUNDS_BY_NAME}
+),""" + """
 annotated AS (
   SELECT i.*, r.Round::INT AS Round,
          (CASE WHEN i.Stint IS NOT NULL THEN row_number() OVER (
@@ -355,6 +371,7 @@ FROM features"""
 SCALED_LAP_TIME_SQL = f"WITH {FEATURES_CTE} SELECT {LAP_KEY_SQL}, y FROM features"
 GAP_TO_BEST_SQL = f"WITH {FEATURES_CTE} SELECT {LAP_KEY_SQL}, GapToBest_s FROM features"
 RECENT_PACE_SQL = f"WITH {FEATURES_CTE} SELECT {LAP_KEY_SQL}, LastRacePace FROM features"
+RECENT_PACE_BY_DATE_SQL = RECENT_PACE_SQL.replace(ROUNDS_BY_NAME, ROUNDS_BY_DATE)
 DIRTY_AIR_SQL = (f"WITH {FEATURES_CTE} SELECT {LAP_KEY_SQL}, GapAhead_S1, GapAhead_S2, GapAhead_S3, "
                  "DirtyAir FROM features")
 PREV_LAP_DELTA_SQL = f"WITH {FEATURES_CTE} SELECT {LAP_KEY_SQL}, PrevLapDT FROM features"
@@ -372,6 +389,7 @@ WHERE EventFormat <> 'testing' AND event_id NOT IN (SELECT event_id FROM lap_tim
 BASIC_FEATURES_SQL = f"""WITH {ANNOTATED_CTE}
 SELECT * EXCLUDE (TS_1, TS_2, TS_3, TS_4, TS_5, TS_6, TS_7) FROM annotated"""
 ROUND_INDEX_SQL = f"WITH {ANNOTATED_CTE} SELECT Season, GrandPrix, Round FROM rounds"
+ROUNDS_BY_DATE_SQL = f"WITH {INGESTED_CTE} {ROUNDS_BY_DATE}"
 STINT_LAP_SQL = f"WITH {ANNOTATED_CTE} SELECT {LAP_KEY_SQL}, Season, GrandPrix, Stint, stint_lap FROM annotated"
 RACE_PCT_SQL = f"WITH {ANNOTATED_CTE} SELECT {LAP_KEY_SQL}, Season, GrandPrix, RacePct FROM annotated"
 TRACK_STATUS_FLAGS_SQL = f"""WITH {ANNOTATED_CTE}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitwall.operators import stats as st
 from pitwall.operators import tyres as ty
@@ -32,6 +33,12 @@ def compound_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     return ty.compound_deltas(ty.fuel_adjusted_laps(laps, ty.fuel_slope(laps)))
 
 
+def median_compound_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per race, soft-medium and medium-hard gaps between the median fuel-adjusted laps."""
+    laps = _long_features(spark, data_dir)
+    return ty.compound_deltas(ty.fuel_adjusted_laps(laps, ty.fuel_slope(laps)), F.median)
+
+
 def degradation_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Huber tyre-degradation slope per race, driver and slick compound."""
     return ty.degradation_slopes(load_scaled(spark, data_dir))
@@ -92,3 +99,4 @@ FROM (SELECT Season, GrandPrix,
              min(adjusted) FILTER (WHERE Compound = 'MEDIUM') AS MEDIUM,
              min(adjusted) FILTER (WHERE Compound = 'HARD') AS HARD
       FROM adjusted GROUP BY ALL)"""
+MEDIAN_COMPOUND_DELTAS_SQL = COMPOUND_DELTAS_SQL.replace("min(adjusted)", "median(adjusted)")

@@ -13,6 +13,7 @@ CASES = [
     ("scaled_lap_time", plan.scaled_lap_time, plan.SCALED_LAP_TIME_SQL),
     ("gap_to_best", plan.gap_to_best, plan.GAP_TO_BEST_SQL),
     ("recent_pace", plan.recent_pace, plan.RECENT_PACE_SQL),
+    ("recent_pace_by_date", plan.recent_pace_by_date, plan.RECENT_PACE_BY_DATE_SQL),
     ("dirty_air", plan.dirty_air, plan.DIRTY_AIR_SQL),
     ("prev_lap_delta", plan.prev_lap_delta, plan.PREV_LAP_DELTA_SQL),
     ("pack_count", plan.pack_count, plan.PACK_COUNT_SQL),

@@ -24,6 +24,7 @@ def features(spark, small_dir):
     ("fuel_slope", plan.fuel_slope, plan.FUEL_SLOPE_SQL, R),
     ("fuel_adjusted_laps", plan.fuel_adjusted_laps, plan.FUEL_ADJUSTED_LAPS_SQL, ["event_id", "Driver", "LapNumber"]),
     ("compound_deltas", plan.compound_deltas, plan.COMPOUND_DELTAS_SQL, R),
+    ("median_compound_deltas", plan.median_compound_deltas, plan.MEDIAN_COMPOUND_DELTAS_SQL, R),
 ])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_fuel_reports_match_sql(spark, data_root, name, job, sql, key, folder):
