@@ -70,7 +70,8 @@ def _sets(width: int):
     def step(batch: pa.RecordBatch):
         for block in word_blocks(batch.column("text"), WORDS):
             sets = shingle_sets(block, width)
-            yield batch_of(id=batch.column("id").slice(block.first, len(sets)), shingles=pa.array([s.tobytes() for s in sets], pa.binary()))
+            kept = [batch.column(c).slice(block.first, len(sets)) for c in ("id", "stars")]
+            yield batch_of(id=kept[0], stars=kept[1], shingles=pa.array([s.tobytes() for s in sets], pa.binary()))
     return step
 
 
@@ -206,13 +207,16 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     shared = stored(keys.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "shared-keys")
     candidates = stored(keys.join(shared, "key").groupBy("id").agg(F.max("n_shingles").alias("n_shingles"), F.min("first").alias("first"),
                                                                    F.collect_set("key").alias("keys")), "candidates")
-    sets = stored(map_batches(ids.join(candidates.select("id"), "id", "left_semi"), _sets(width), f"id {id_type}, shingles binary"), "sets")
+    # Sets are far larger than groups, so each text learns its groups before its set is made and stored.
+    stars = star_groups(candidates).groupBy("id").agg(F.collect_list(F.struct("group", "center")).alias("stars"))
+    sets = stored(map_batches(ids.join(candidates.select("id").join(stars, "id", "left"), "id"), _sets(width),
+                              f"id {id_type}, stars array<struct<group:long,center:boolean>>, shingles binary"), "sets")
 
-    def links(groups: DataFrame) -> DataFrame:
-        return (sets.join(groups, "id").select("group", "center", "id", "shingles").repartition("group").sortWithinPartitions("group")
+    def links(grouped: DataFrame) -> DataFrame:
+        return (grouped.select("group", "center", "id", "shingles").repartition("group").sortWithinPartitions("group")
                 .mapInArrow(_verify(percent), f"a {id_type}, b {id_type}"))
-    joined = connected_components(links(star_groups(candidates)), "a", "b")
-    groups = connected_components(links(open_groups(candidates, joined)).union(joined), "a", "b")
+    joined = connected_components(links(sets.select("id", "shingles", F.inline("stars"))), "a", "b")
+    groups = connected_components(links(sets.join(open_groups(candidates, joined), "id")).union(joined), "a", "b")
     named = (classes.select("set_key", F.col("id").alias("node")).join(groups, "node", "left")
              .select("set_key", F.coalesce("component", "node").alias("component")))
     return (described.select("id", "n_shingles", "set_key").join(named, "set_key", "left")
