@@ -48,8 +48,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Piece ids of every document and the bytes of its text that each id stands for."""
-    return pieces.encode_pieces(docs, pieces.read_model(), decode=False)
+    """Piece ids of every document, the bytes of its text that each id stands for, and the text that the ids decode to."""
+    return pieces.encode_pieces(docs, pieces.read_model())
 
 
 STAGES = [

@@ -74,3 +74,4 @@ def test_encoded_documents_have_the_library_ids(spark):
     texts = ["Some words.", None, "", "日本語 x"]
     got = corpus_pipeline.encode(spark, documents(spark, list(enumerate(texts))), "").collect()
     assert {r.doc_id: r.ids for r in got} == {i: library.encode(t or "") for i, t in enumerate(texts)}
+    assert {r.doc_id: r.decoded for r in got} == {i: library.decode(library.encode(t or "")) for i, t in enumerate(texts)}
