@@ -24,7 +24,7 @@ from pitwall.llm.words import SPACES, Alphabet, Block, fitting_starts, mix, wind
 from pitwall.session import ship_package
 
 WORDS = Alphabet.of(SPACES, fold_case=False)
-#: Bytes of a phrase's two hashes that travel, after the leading bits that its block already tells. Together they are
+#: Bytes of a phrase's two hashes that are compared, after the leading bits that its block already tells. Together they are
 #: 72 bits or more: among 5 billion phrases, well under one pair of different ones is expected to look equal.
 SENT_BYTES, SENT_CHECK_BYTES = 7, 2
 #: Most text of a group of documents, and of the phrases' own text behind a reference block, on average: what a task holds at once.
@@ -56,6 +56,31 @@ def _sorted(hashes: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndar
     return order, new
 
 
+def pack_phrases(rest: np.ndarray) -> bytes:
+    """Sorted rows of hash bytes, of which the first ones travel as how many rows begin with each value: a one per row, a zero after each value."""
+    lead = lead_bytes(len(rest))
+    first = np.zeros(len(rest), np.int64)
+    for column in rest[:, :lead].T:
+        first = first << 8 | column
+    marks = np.zeros(len(rest) + 256 ** lead, bool)
+    marks[first + np.arange(len(rest))] = True
+    return np.packbits(marks).tobytes() + rest[:, lead:].tobytes()
+
+
+def unpack_phrases(sent: bytes, count: int) -> np.ndarray:
+    """The rows that ``pack_phrases`` was given."""
+    lead = lead_bytes(count)
+    marks = np.unpackbits(np.frombuffer(sent, np.uint8, -(-(count + 256 ** lead) // 8)), count=count + 256 ** lead)
+    first = np.flatnonzero(marks) - np.arange(count)
+    rest = np.frombuffer(sent, np.uint8, offset=-(-len(marks) // 8)).reshape(count, -1)
+    return np.concatenate([first.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 8 - lead:], rest], axis=1)
+
+
+def lead_bytes(count: int) -> int:
+    """How many leading bytes of ``count`` sorted rows take less room as marks."""
+    return next(lead for lead in range(SENT_BYTES) if 256 ** (lead + 1) >= 8 * count)
+
+
 def _send(width: int, bits: int):
     def group(table: pa.Table) -> pa.Table:
         phrases, checks = _phrases(_in_order(table), width)[2:]
@@ -66,15 +91,15 @@ def _send(width: int, bits: int):
         rest = np.concatenate([rest, checks.astype(">u2").view(np.uint8).reshape(-1, SENT_CHECK_BYTES)], axis=1)
         filled = np.flatnonzero(np.diff(bounds))
         return pa.table({"part": pa.array(np.full(len(filled), table["part"][0].as_py()), pa.int64()),
-                         "block": pa.array(filled, pa.int64()),
-                         "phrases": pa.array([rest[bounds[i]:bounds[i + 1]].tobytes() for i in filled], pa.binary())})
+                         "block": pa.array(filled, pa.int64()), "n": pa.array(np.diff(bounds)[filled], pa.int64()),
+                         "phrases": pa.array([pack_phrases(rest[bounds[i]:bounds[i + 1]]) for i in filled], pa.binary())})
     return group
 
 
 def _look_up(table: pa.Table) -> pa.Table:
     """One reference block: which phrases of each group does another group have too?"""
-    sent = [np.frombuffer(x.as_py(), np.uint8).reshape(-1, SENT_BYTES + SENT_CHECK_BYTES) for x in table["phrases"]]
-    counts = [len(x) for x in sent]
+    counts = table["n"].to_pylist()
+    sent = [unpack_phrases(x.as_py(), n) for x, n in zip(table["phrases"], counts, strict=True)]
     wide = np.zeros((sum(counts), 8), np.uint8)
     sent = np.concatenate(sent)
     wide[:, :SENT_BYTES] = sent[:, :SENT_BYTES]
@@ -166,7 +191,7 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     groups, bits = task_sizes(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, int(spark.conf.get("spark.sql.shuffle.partitions")))
     texts = texts.withColumn("part", F.pmod(F.xxhash64("id", F.length("text")), F.lit(groups)))
     id_type = texts.schema["id"].dataType.simpleString()
-    sent = texts.groupBy("part").applyInArrow(_send(width, bits), "part long, block long, phrases binary")
+    sent = texts.groupBy("part").applyInArrow(_send(width, bits), "part long, block long, n long, phrases binary")
     answers = sent.groupBy("block").applyInArrow(_look_up, "part long, block long, n long, found binary")
     cut = texts.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
         _cut(width), f"id {id_type}, n_words long, n_removed long, kept_text string")

@@ -95,6 +95,18 @@ def test_groups_and_blocks_follow_the_text(spark, odd_documents, monkeypatch):
     assert (100 << 40) / groups <= repeats.GROUP_BYTES and (100 << 40) / (1 << bits) <= repeats.GROUP_BYTES
 
 
+@pytest.mark.parametrize("count", [1, 32, 33, 5000, 30_000])
+def test_packed_phrases_come_back_whole(count):
+    width = repeats.SENT_BYTES + repeats.SENT_CHECK_BYTES
+    rows = np.random.default_rng(count).integers(0, 256, (count, width), np.uint8)
+    rows[count // 2:] = rows[0]  # also equal phrases, and the largest value
+    rows[-1] = 255
+    rows = rows[np.lexsort(rows.T[::-1])]
+    sent = repeats.pack_phrases(rows)
+    assert (repeats.unpack_phrases(sent, count) == rows).all()
+    assert count < 30_000 or len(sent) < 0.85 * rows.size
+
+
 def test_phrases_with_nearly_equal_hashes_are_not_repeats(monkeypatch):
     # Invented word hashes that differ in one low bit after they are mixed.
     undo, half = np.uint64(pow(0xD6E8FEB86659FD93, -1, 1 << 64)), np.uint64(32)
