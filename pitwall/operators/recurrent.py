@@ -21,6 +21,10 @@ from pitwall.session import ship_package, stored
 HIDDEN, RATE, PATIENCE = 12, 0.03, 20
 #: Errors below this share of the label's spread count less than their size, which smooths the absolute loss at zero.
 SMOOTH = 0.02
+#: Windows whose gradient is computed at once; their states should fit a core's cache.
+AT_ONCE = 2000
+#: Windows that are worth a task of their own in every step.
+TASK_WINDOWS = 500_000
 
 
 def shapes(features: int) -> dict[str, tuple[int, ...]]:
@@ -36,35 +40,56 @@ def unpack(weights: np.ndarray, features: int) -> dict[str, np.ndarray]:
 
 
 def forward(weights: np.ndarray, laps: np.ndarray) -> tuple[np.ndarray, list[tuple], np.ndarray]:
-    """Predictions for ``laps`` by (row, lap, feature), the trace of every lap and the last state."""
-    w, state, trace = unpack(weights, laps.shape[2]), np.zeros((len(laps), HIDDEN)), []
-    for x in laps.swapaxes(0, 1):
-        gate = 0.5 + 0.5 * np.tanh(0.5 * (x @ w["gate_x"] + state @ w["gate_h"] + w["gate"]))
-        new = np.tanh(x @ w["new_x"] + (gate * state) @ w["new_h"] + w["new"])
-        trace.append((x, state, gate, new))
+    """Predictions for ``laps`` by (row, lap, feature), the trace of every lap and the last state, both by (unit, row).
+
+    Works in the precision of ``laps``.
+    """
+    w, trace = unpack(weights.astype(laps.dtype), laps.shape[2]), []
+    from_lap = np.hstack([w["gate_x"], w["new_x"]]).T
+    state = np.zeros((HIDDEN, len(laps)), laps.dtype)
+    for x in np.ascontiguousarray(laps.transpose(1, 2, 0)):
+        both = from_lap @ x
+        gate, new = both[:HIDDEN], both[HIDDEN:]
+        gate += w["gate_h"].T @ state + w["gate"][:, None]
+        gate *= 0.5
+        np.tanh(gate, out=gate)
+        gate += 1
+        gate *= 0.5
+        held = gate * state
+        new += w["new_h"].T @ held + w["new"][:, None]
+        np.tanh(new, out=new)
+        trace.append((x, state, gate, new, held))
         state = state + gate * (new - state)
-    return state @ w["out"] + laps[:, -1] @ w["latest"] + w["level"][0], trace, state
+    return w["out"] @ state + w["latest"] @ x + w["level"][0], trace, state
 
 
 def gradient(weights: np.ndarray, laps: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Gradient of the summed loss by every weight."""
-    w, grad = unpack(weights, laps.shape[2]), np.zeros_like(weights)
+    total = np.zeros(len(weights))
+    for first in range(0, len(laps), AT_ONCE):
+        total += _gradient(weights, laps[first:first + AT_ONCE], target[first:first + AT_ONCE])
+    return total
+
+
+def _gradient(weights: np.ndarray, laps: np.ndarray, target: np.ndarray) -> np.ndarray:
+    w, grad = unpack(weights.astype(laps.dtype), laps.shape[2]), np.zeros(len(weights), laps.dtype)
     g = unpack(grad, laps.shape[2])
     guess, trace, state = forward(weights, laps)
-    error = np.clip((guess - target) / SMOOTH, -1, 1)
-    g["out"] += state.T @ error
-    g["latest"] += laps[:, -1].T @ error
+    error = np.clip((guess - target.astype(laps.dtype)) / SMOOTH, -1, 1)
+    g["out"] += state @ error
+    g["latest"] += trace[-1][0] @ error
     g["level"] += error.sum()
-    flow = error[:, None] * w["out"]
-    for x, before, gate, new in reversed(trace):
-        by_new = flow * gate * (1 - new ** 2)
-        through = by_new @ w["new_h"].T
-        by_gate = (flow * (new - before) + through * before) * gate * (1 - gate)
-        for name, by, held in (("new", by_new, gate * before), ("gate", by_gate, before)):
-            g[f"{name}_x"] += x.T @ by
-            g[f"{name}_h"] += held.T @ by
-            g[name] += by.sum(axis=0)
-        flow = flow * (1 - gate) + through * gate + by_gate @ w["gate_h"].T
+    flow = w["out"][:, None] * error
+    for x, before, gate, new, held in reversed(trace):
+        kept = 1 - gate
+        by_new = flow * gate * (1 - new * new)
+        through = w["new_h"] @ by_new
+        by_gate = (flow * (new - before) + through * before) * gate * kept
+        for name, by, state in (("new", by_new, held), ("gate", by_gate, before)):
+            g[f"{name}_x"] += x @ by.T
+            g[f"{name}_h"] += state @ by.T
+            g[name] += by.sum(axis=1)
+        flow = flow * kept + through * gate + w["gate_h"] @ by_gate
     return grad
 
 
@@ -87,6 +112,14 @@ class LapForecaster:
         return frame.withColumn(output, score(steps_col))
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same windows with their steps as single-precision bytes."""
+    for batch in batches:
+        if batch.num_rows:
+            steps = batch.column("steps").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1).astype(np.float32)
+            yield pa.RecordBatch.from_pydict({"steps": [s.tobytes() for s in steps], "label": batch.column("label"), "validation": batch.column("validation")})
+
+
 def fit_forecaster(rows: DataFrame, features: int, seed: int = 42, max_iter: int = 200) -> LapForecaster | None:
     """Learn from ``rows`` (steps, label, validation); None without training rows.
 
@@ -95,10 +128,13 @@ def fit_forecaster(rows: DataFrame, features: int, seed: int = 42, max_iter: int
     """
     ship_package(rows.sparkSession)
     table = stored(rows.where("label is not null").select("steps", F.col("label").cast("double").alias("label"), "validation"), "lap-windows")
-    known = table.where("not validation").agg(F.avg("label").alias("mean"), F.stddev_pop("label").alias("spread")).first()
+    known = table.where("not validation").agg(F.avg("label").alias("mean"), F.stddev_pop("label").alias("spread"), F.count("*").alias("rows")).first()
     if known["mean"] is None:
         return None
     mean, spread = known["mean"], known["spread"] or 1.0
+    # Every step reads all windows, so they are packed once and spread over all cores.
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, known["rows"] // TASK_WINDOWS)
+    table = stored(table.repartition(tasks).mapInArrow(_packed, "steps binary, label double, validation boolean"), "packed-windows")
     size = sum(int(np.prod(s)) for s in shapes(features).values())
     weights = np.random.default_rng(seed).normal(0, 0.2, size)
     unpack(weights, features)["latest"][:] = 0
@@ -107,7 +143,7 @@ def fit_forecaster(rows: DataFrame, features: int, seed: int = 42, max_iter: int
         total = np.zeros(size + 3)
         for batch in batches:
             if batch.num_rows:
-                laps = batch.column("steps").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1, features)
+                laps = np.frombuffer(b"".join(batch.column("steps").to_pylist()), np.float32).reshape(batch.num_rows, -1, features)
                 target = (batch.column("label").to_numpy() - mean) / spread
                 held = batch.column("validation").to_numpy(zero_copy_only=False).astype(bool)
                 total[:size] += gradient(weights, laps[~held], target[~held])

@@ -125,3 +125,14 @@ def test_network_gradient_equals_differences():
         step = np.eye(len(weights))[i] * 1e-6
         up, down = (np.abs(recurrent.forward(weights + s, laps)[0] - target).sum() for s in (step, -step))
         assert slope == pytest.approx((up - down) / 2e-6, abs=1e-5)
+
+
+def test_network_gradient_in_single_precision():
+    """Windows in single precision are worked in it, part by part, and the gradient stays close to that in double precision."""
+    rng = np.random.default_rng(2)
+    weights = rng.normal(0, 0.3, sum(int(np.prod(s)) for s in recurrent.shapes(3).values()))
+    laps, target = rng.normal(size=(recurrent.AT_ONCE + 700, 5, 3)), rng.normal(size=recurrent.AT_ONCE + 700)
+    single = laps.astype(np.float32)
+    assert recurrent.forward(weights, single)[0].dtype == np.float32
+    want = recurrent.gradient(weights, laps, target)
+    assert np.abs(recurrent.gradient(weights, single, target) - want).max() < 1e-4 * np.abs(want).max()
