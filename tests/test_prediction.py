@@ -96,6 +96,25 @@ def test_tree_models_forecast_held_out_races(frame_roles):
     assert max(scores["gbt_depth"], scores["gbt_categorical"]) < 2.0
 
 
+def test_final_fits_grow_along_with_the_folds(frame_roles, monkeypatch):
+    """One run of the trees gives the same scores and model as a fit of the best setting afterwards."""
+    frame, roles = frame_roles
+    runs, boost = [], pr.boost
+    monkeypatch.setattr(pr, "boost", lambda *a: runs.append(1) or boost(*a))
+
+    def search():
+        runs.clear()
+        table, model = pr.grid_search(frame, roles, {"categorical": {"rate": [0.3], "leaves": [5, 9], "rounds": [3], "feature_share": [0.8]}})["categorical"]
+        return sorted(table.collect()), model, len(runs)
+
+    (scores, model, once), _ = search(), monkeypatch.setattr(pr, "ALONG_WORK", 0)
+    same_scores, later, twice = search()
+    assert (once, twice) == (1, 2) and len(model.trees) == len(later.trees) > 0
+    assert [r.setting for r in scores if r.selected] == [r.setting for r in same_scores if r.selected]
+    assert [r.mean_mae for r in scores] == pytest.approx([r.mean_mae for r in same_scores])
+    assert all(np.allclose(a["value"], b["value"]) for a, b in zip(model.trees, later.trees, strict=True))
+
+
 def test_searches_without_rows(frame_roles):
     frame, roles = frame_roles
     found = pr.grid_search(frame.limit(0), roles, {"depth": {"depth": [2]}})
