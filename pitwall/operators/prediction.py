@@ -28,6 +28,9 @@ CATEGORICAL = ["Driver", "Compound", "Team"]
 SEQUENCE_FEATURES = ["RacePct", "Position", "TyreLife", "PrevLapDT", "PackCount_S3", "GapToLeader",
                      "LapTime_lag1", "LapTime_lag2", "LapTime_lag3", "DirtyAir_lag1", "DirtyAir",
                      "Compound_code"]
+# Columns of clean laps that the features and the model frame are made of.
+LAP_COLUMNS = ["event_id", "Season", "GrandPrix", "Round", "Driver", "LapNumber", "LapTimeSeconds", "RacePct", "Position",
+               "TyreLife", "stint_lap", "Compound", "Team", "Sector1SessionTime", "Sector2SessionTime", "Sector3SessionTime"]
 MODEL_FRAME_COLUMNS = ["event_id", "Season", "GrandPrix", "Round", "Driver", "LapNumber", *NUMERIC,
                        "Compound", "Team", "label"]
 

@@ -36,8 +36,16 @@ def load_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.clean_laps(load_annotated(spark, data_dir)).clean
 
 
-def load_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ft.lap_features(load_clean(spark, data_dir))
+def load_features(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Clean laps with all features.
+
+    Two passes read the clean laps: recent pace first collects each driver's last laps
+    of every race, then all features follow. A job that needs only some lap ``columns``
+    names them, and the laps are kept with these columns, partitioned by race, so that
+    the second pass does not read and clean them again.
+    """
+    clean = load_clean(spark, data_dir)
+    return ft.lap_features(clean.select(*columns).cache() if columns else clean)
 
 
 def load_scaled(spark: SparkSession, data_dir: str) -> DataFrame:

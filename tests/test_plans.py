@@ -2,7 +2,7 @@
 
 import pytest
 
-from pitwall.plans import laps, models, reports, telemetry
+from pitwall.plans import laps, models, prediction, reports, telemetry
 
 JOBS = [
     laps.annotated_laps, laps.cleaning_audit, laps.drop_slow_outliers, laps.lap_state, laps.long_stints,
@@ -51,6 +51,16 @@ def test_laps_are_shuffled_once(spark, small_dir, load):
     assert len(shuffles) == 1 and "hashpartitioning(Season#" in shuffles[0] and "REPARTITION_BY_COL" in shuffles[0]
 
 
+def test_model_frame_cleans_the_laps_once(spark, small_dir):
+    """Recent pace and the other features share the kept clean laps, which stay where they are."""
+    query = prediction.load_frame(spark, small_dir)._jdf.queryExecution()
+    leaves = query.optimizedPlan().collectLeaves()
+    names = [leaves.apply(i).nodeName() for i in range(leaves.size())]
+    assert any(n.startswith("InMemoryRelation") for n in names) and not any("Relation parquet" in n or "LogicalRelation" in n for n in names)
+    kept = next(leaves.apply(i) for i, n in enumerate(names) if n.startswith("InMemoryRelation"))
+    assert "SpeedST" not in str(kept.output())
+
+
 def test_unused_lap_columns_are_not_read(spark, small_dir):
     """Repeats are told by the lap key, so a job reads only its own columns."""
     plan = _plan(laps.race_pct(spark, small_dir))

@@ -1,5 +1,6 @@
 import math
 import os
+import tempfile
 
 import numpy as np
 import pandas as pd
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from pitwall.operators import prediction as pr
 from pitwall.operators import recurrent
 from pitwall.plans import prediction as plan
+from pitwall.plans.laps import load_features
+from pitwall.sources.tables import read_inputs
 from tests.oracle import assert_same
 
 KEY = ["event_id", "Driver", "LapNumber"]
@@ -24,6 +27,21 @@ def test_frame_roles_codes_folds_match_sql(spark, data_root, folder):
     assert (n > 0) == (folder == "sf0.1")
 
 
+def test_frame_of_odd_laps_is_the_same_with_kept_laps(spark, tiny_dir):
+    """Missing values and repeated laps, made up for the test, count as they do in the full feature table."""
+    laps, calendar = read_inputs(spark, tiny_dir, "lap_times", "race_calendar")
+    gaps = {c: F.when(F.xxhash64(F.lit(c), *KEY) % 9 != 0, F.col(c))
+            for c in ["LapTime", "Stint", "Compound", "TyreLife", "Position", "Sector1SessionTime", "Sector3SessionTime", "TrackStatus"]}
+    odd = laps.withColumns(gaps)
+    for rows in (odd.union(odd.filter("LapNumber % 3 = 0")), odd.limit(0)):
+        folder = tempfile.mkdtemp(prefix="odd-laps-")
+        rows.write.parquet(f"{folder}/lap_times.parquet")
+        calendar.write.parquet(f"{folder}/race_calendar.parquet")
+        frame, full = plan.load_frame(spark, folder), pr.model_frame(load_features(spark, folder))
+        assert frame.columns == full.columns and frame.isEmpty() == rows.isEmpty()
+        assert frame.exceptAll(full).isEmpty() and full.exceptAll(frame).isEmpty()
+
+
 @pytest.fixture(scope="module")
 def frame_roles(spark, data_root):
     d = os.path.join(data_root, "sf0.1")
