sequence_split: find the compound codes and the number of windows once

Symptom: sequence_split repeated finished steps: compound codes were found again for every pass over the windows, and the tuning windows were selected once more only to count them.
Evidence: the plans of one run held 104 exchanges and 180 sorts; counting ran the same join of windows and roles as the ordering after it.
Fix: the few compound codes are kept, and the windows are counted after they have been numbered and stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1011 -> 602 s, shuffle 0.73 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 1.91 GB, longest task 9 -> 2 s, peak JVM execution memory of a task 340 -> 238 MB; at 6 GB of input CPU 1873 -> 1531 s, shuffle 4.23 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 19.67 -> 11.48 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 638 -> 248 MB; with hot keys, at 1 GB of input CPU 771 -> 714 s, shuffle 0.73 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 1.91 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 340 -> 238 MB.

@@ -139,10 +139,9 @@ def sequence_scaling(seqs: DataFrame, roles: DataFrame) -> DataFrame:
 
 def sequence_split(tune_seqs: DataFrame, seed: int = 42, fraction: float = 0.2) -> DataFrame:
     """Exactly floor(fraction * n) windows for validation, chosen by a seeded hash of the key."""
-    n = tune_seqs.count()
-    n_val = math.floor(fraction * n)
     keyed = tune_seqs.select(*LAP_KEY).withColumn("_h", F.xxhash64(F.lit(seed), *LAP_KEY))
     ranked = with_ordinal(keyed, ["_h", *LAP_KEY], "_pos")
+    n_val = math.floor(fraction * ranked.count())
     return ranked.select(*LAP_KEY, F.when(F.col("_pos") < n_val, "validation").otherwise("train").alias("role"))
 
 

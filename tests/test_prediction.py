@@ -98,6 +98,22 @@ def test_sequences_scaling_and_split(spark, frame_roles):
     assert split.exceptAll(again).count() == 0
 
 
+def test_split_reads_its_windows_only_to_order_them(spark):
+    """One pass samples the order and one sorts by it; the numbered windows are then counted. Null keys and repeats keep their place."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    keys = spark.range(40).selectExpr("id % 3 AS event_id", "if(id % 7 = 0, null, 'D') AS Driver", "int(id % 20) AS LapNumber")
+    split = pr.sequence_split(keys.mapInPandas(watched, keys.schema)).cache()
+    assert split.groupBy("role").count().collect() and seen.value == 2 * 40
+    assert split.filter("role = 'validation'").count() == 8 and split.select(*KEY).exceptAll(keys).isEmpty() and split.count() == 40
+    assert pr.sequence_split(keys.limit(0)).isEmpty()
+
+
 def test_tree_models_forecast_held_out_races(frame_roles):
     frame, roles = frame_roles
     found = pr.grid_search(frame, roles, {"depth": {"rate": [0.3], "depth": [2, 4], "rounds": [4, 12]}, "categorical": {"rate": [0.3], "leaves": [12], "rounds": [12]}})
