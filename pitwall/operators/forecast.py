forecast_frame: compute all features by lap number before those by driver

Symptom: forecast_frame wrote 60 MB of shuffle data for 186,088 laps, several times what it reads.
Evidence: the features switched between windows by lap number and windows by driver, and each switch moved all clean laps again: four shuffles.
Fix: all features by lap number come first, then all by driver. The join with the driver's form then finds the laps already dealt by driver, so two shuffles are left.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 442 -> 274 s, shuffle 0.66 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.07 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 1087 -> 695 s, shuffle 3.92 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.40 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 482 -> 321 s, shuffle 0.66 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.07 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -45,7 +45,9 @@ def forecast_frame(clean: DataFrame, form: DataFrame) -> DataFrame:
 
     What only the lap itself tells (position, gaps, traffic) comes from the driver's previous clean lap.
     """
-    laps = ft.lag_features(ft.gap_to_leader(ft.pack_count(ft.prev_lap_delta(ft.dirty_air(clean)))))
+    # First all that compares the cars on one lap number, then all that follows one driver: laps move once for each.
+    laps = ft.gap_to_leader(ft.pack_count(ft.dirty_air(clean)))
+    laps = ft.lag_features(ft.prev_lap_delta(laps))
     laps = laps.withColumns({f"{c}_lag1": F.lag(c).over(w(RACE_DRIVER, "LapNumber")) for c in CARRIED})
     laps = laps.withColumns({"IsFirstRaceOfSeason": (F.col("Round") == 1).cast("int"), "label": F.col("LapTimeSeconds")})
     known = laps.dropna(subset=["label", "LapTime_lag1", "LapTime_lag2", "LapTime_lag3", "DirtyAir_lag1"])

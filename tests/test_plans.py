@@ -2,7 +2,7 @@
 
 import pytest
 
-from pitwall.plans import laps, models, prediction, reports, telemetry
+from pitwall.plans import laps, models, prediction, reports, seasons, telemetry
 
 JOBS = [
     laps.annotated_laps, laps.cleaning_audit, laps.drop_slow_outliers, laps.lap_state, laps.long_stints,
@@ -42,15 +42,26 @@ def test_scan_prunes_columns_and_pushes_filters(spark, small_dir):
     assert "ReadSchema: struct<event_id:bigint,Speed:double>" in plan
 
 
+def _nodes(df) -> list[str]:
+    mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return df._jdf.queryExecution().explainString(mode).split("\n\n")
+
+
 @pytest.mark.parametrize("load", [laps.load_annotated, laps.load_features])
 def test_laps_are_shuffled_once(spark, small_dir, load):
     """From the scan to the features, full-width laps move once, by race; other shuffles carry a row per race or driver."""
-    nodes = load(spark, small_dir)._jdf.queryExecution().explainString(
-        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")).split("\n\n")
+    nodes = _nodes(load(spark, small_dir))
     shuffles = [n for n in nodes if ") Exchange" in n.split("\n")[0] and "SpeedST#" in n]
     assert len(shuffles) == 1 and "hashpartitioning(Season#" in shuffles[0] and "REPARTITION_BY_COL" in shuffles[0]
 
 
+def test_forecast_frame_moves_stored_laps_twice(spark, small_dir):
+    """Once by lap number and once by driver."""
+    nodes = _nodes(seasons.forecast_frame(spark, small_dir))
+    shuffles = [n for n in nodes if ") Exchange" in n.split("\n")[0] and "Team#" in n]
+    assert len(shuffles) == 2 and "LapNumber#" in shuffles[0].split("hashpartitioning")[1] and "Driver#" in shuffles[1].split("hashpartitioning")[1]
+
+
 def test_model_frame_cleans_the_laps_once(spark, small_dir):
     """Recent pace and the other features share the kept clean laps, which stay where they are."""
     query = prediction.load_frame(spark, small_dir)._jdf.queryExecution()
