forecast_frame: store only the clean laps and columns that features need

Symptom: half of the remaining shuffle data of forecast_frame was written before any feature was computed.
Evidence: clean laps are stored once for two uses, but with all lap columns and with the rejected laps. So every column went through the first shuffle (21 MB), though the features need 16.
Fix: the job names its columns, and only clean laps with these are stored. Columns that neither the features nor the cleaning rules need are no longer read.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 442 -> 274 s, shuffle 0.66 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.07 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 1087 -> 695 s, shuffle 3.92 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.40 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 482 -> 321 s, shuffle 0.66 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.07 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pitwall.operators import cleaning as cl
 from pitwall.operators import forecast as fc
 from pitwall.operators import pits, reports, telemetry, tyres
 from pitwall.operators.features import scaled_lap_time
-from pitwall.operators.prediction import LAP_KEY, holdout_split, with_roles
+from pitwall.operators.prediction import LAP_COLUMNS, LAP_KEY, holdout_split, with_roles
 from pitwall.session import materialize, scratch_path, stored
 from pitwall.sources import season_store as store
 from pitwall.sources.schemas import ANNOTATED_COLUMNS
@@ -36,8 +37,12 @@ def season_refresh(spark: SparkSession, data_dir: str, year: int = 2024, store_p
     return season
 
 
-def _cleaning(ingested: DataFrame) -> cl.CleaningResult:
-    return cl.cleaning_from_tagged(materialize(cl.clean_laps(cl.annotate_laps(ingested)).tagged))
+def _cleaning(ingested: DataFrame, columns: list[str] | None = None) -> cl.CleaningResult:
+    """Cleaning result whose tagged laps are stored once; of a job that names its ``columns``, only the clean laps with these."""
+    result = cl.clean_laps(cl.annotate_laps(ingested))
+    if columns:
+        return replace(result, clean=materialize(result.clean.select(*columns)))
+    return cl.cleaning_from_tagged(materialize(result.tagged))
 
 
 def race_form(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +52,7 @@ def race_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _frame(ingested: DataFrame, calendar: DataFrame) -> DataFrame:
-    clean = _cleaning(ingested).clean
+    clean = _cleaning(ingested, LAP_COLUMNS).clean
     return fc.forecast_frame(clean, fc.race_form(clean, calendar))
 
 

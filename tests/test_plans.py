@@ -56,10 +56,11 @@ def test_laps_are_shuffled_once(spark, small_dir, load):
 
 
 def test_forecast_frame_moves_stored_laps_twice(spark, small_dir):
-    """Once by lap number and once by driver."""
+    """Once by lap number and once by driver; columns that no feature needs are not stored."""
     nodes = _nodes(seasons.forecast_frame(spark, small_dir))
     shuffles = [n for n in nodes if ") Exchange" in n.split("\n")[0] and "Team#" in n]
     assert len(shuffles) == 2 and "LapNumber#" in shuffles[0].split("hashpartitioning")[1] and "Driver#" in shuffles[1].split("hashpartitioning")[1]
+    assert not any("SpeedST#" in n for n in nodes)
 
 
 def test_model_frame_cleans_the_laps_once(spark, small_dir):

@@ -64,6 +64,20 @@ def test_features_do_not_see_their_own_lap(inputs, frame):
     assert frame[early][fc.FEATURES].equals(changed[early][fc.FEATURES])
 
 
+def test_frame_of_odd_laps_is_the_same_from_all_columns(inputs):
+    """Missing values and repeated laps, made up for the test, count as they do with every column stored."""
+    laps, calendar = inputs
+    odd = laps.withColumns({c: F.when(F.xxhash64(F.lit(c), *KEY) % 9 != 0, F.col(c)) for c in
+                            ["LapTime", "Stint", "Compound", "TyreLife", "Position", "Sector1SessionTime", "Sector3SessionTime", "TrackStatus", "Team"]})
+    odd = odd.withColumn("Driver", F.when(F.xxhash64("Driver", "event_id") % 9 != 0, F.col("Driver")))
+    for rows in (odd.union(odd.filter("LapNumber % 3 = 0")), odd.limit(0)):
+        ingested = store.ingest_laps(rows, calendar)
+        clean = plan._cleaning(ingested).clean
+        frame, full = plan._frame(ingested, calendar), fc.forecast_frame(clean, fc.race_form(clean, calendar))
+        assert frame.columns == full.columns and frame.isEmpty() == rows.isEmpty()
+        assert frame.exceptAll(full).isEmpty() and full.exceptAll(frame).isEmpty()
+
+
 def test_saved_model_beats_the_previous_lap_and_takes_unknown_values(spark, frame):
     races = sorted(frame.event_id.unique())
     rows = spark.createDataFrame(frame)
